@@ -3,6 +3,8 @@
 A window ordered over a whole group puts the group in one task. Here the rows are
 range-partitioned on the order instead, each range is summed on its own, and the
 ranges' totals (one row per range, a bounded table) give each range its offset.
+The range-partitioned rows are checkpointed, so a lost executor cannot re-sample
+different range bounds between the in-range sums and the offsets.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_cols = [F.col(k) for k in keys]
     ranged = df.repartitionByRange(n, *key_cols, *order).withColumn("_range", F.spark_partition_id())
+    # Range bounds come from sampling; both uses below must see the same bounds, so the
+    # ranged rows are written once to the shared checkpoint folder (this also cuts lineage).
+    ranged = ranged.checkpoint(eager=True)
 
     range_totals = ranged.groupBy(*keys, "_range").agg(*[F.sum(v).alias(v) for v in values])
     before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

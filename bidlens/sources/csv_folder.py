@@ -45,7 +45,7 @@ def read_csv_as_text(spark: SparkSession, path: str, columns: list[str]) -> Data
             .option("multiLine", "true").schema(schema).csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a folder written by ``write_csv`` with a declared schema."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read a folder written by ``write_csv`` with a declared schema (a StructType or DDL text)."""
     return (spark.read.options(**_COMMON).option("nullValue", _NULL_MARK).option("emptyValue", "")
             .option("multiLine", "true").schema(schema).csv(path))
