@@ -84,11 +84,18 @@ def approximate_modes(df: DataFrame, columns: Sequence[str], error: float = 0.00
 
 
 def approximate_distinct(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts of non-null values, one aggregate for all columns."""
-    wide = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in columns])
-    return wide.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).cast("bigint").alias("n_distinct_estimate"))
-        for c in columns])))
+    """HyperLogLog++ distinct counts of the non-null values of each column.
+
+    The columns are stacked to (column, value) so that one sketch aggregate, grouped by
+    column, serves them all: its buffer is large (thousands of registers), and one
+    grouped aggregate keeps the generated code small however many columns are profiled.
+    """
+    spark = df.sparkSession
+    long = stack_columns(df, columns, name="column")
+    est = long.groupBy("column").agg(F.approx_count_distinct("value", rsd).cast("bigint").alias("n_distinct_estimate"))
+    names = spark.createDataFrame([(c,) for c in columns], "column string")
+    return names.join(est, "column", "left").select(
+        "column", F.coalesce("n_distinct_estimate", F.lit(0)).cast("bigint").alias("n_distinct_estimate"))
 
 
 def approximate_quantiles(df: DataFrame, column: str, probabilities: Sequence[float],

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.functions import carrier_name, hour_of_day, interest_tokens, size_text
-from bidlens.lookups import DEFAULT_MIN_COUNT
+from bidlens.lookups import DEFAULT_MIN_COUNT, INTEREST_VOCABULARY
 from bidlens.operators.cleaning import (
     apply_cleaning,
     clean_network_column,
@@ -27,6 +27,7 @@ from bidlens.operators.profiling import (
     value_counts,
 )
 from bidlens.operators.splits import keyed_split, random_split
+from bidlens.plans.reports import CARRIER_SQL, HOUR_TEXT_SQL, SIZE_TEXT_SQL, TOKENS_SQL
 from bidlens.sources.tables import read_table
 
 IMPRESSIONS = "ad_impressions"
@@ -157,3 +158,108 @@ def train_test_split(spark: SparkSession, data_dir: str, seed: int = 11, train_s
 def random_split_job(spark: SparkSession, data_dir: str, seed: int = 11) -> DataFrame:
     """impid and a seeded random 'train'/'test' assignment (about 80/20)."""
     return random_split(_log(spark, data_dir).select("impid"), (0.8, 0.2), seed)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# What each job returns with default parameters, over views named after the tables.
+
+_NETWORK_MODE_SQL = ("(SELECT network FROM ad_impressions WHERE os IS NOT NULL AND network IS NOT NULL "
+                     "GROUP BY 1 ORDER BY count(*) DESC, network LIMIT 1)")
+_TYPE_MODE_SQL = ("(SELECT type FROM ad_impressions WHERE os IS NOT NULL AND type IS NOT NULL "
+                  "GROUP BY 1 ORDER BY count(*) DESC, type LIMIT 1)")
+
+CARRIER_LOOKUP_SQL = f"SELECT impid, network, {CARRIER_SQL} AS carrier FROM ad_impressions"
+
+HOUR_OF_DAY_SQL = f"SELECT impid, timestamp, {HOUR_TEXT_SQL} AS hour FROM ad_impressions"
+
+INTEREST_TOKENS_SQL = f"SELECT impid, interests, {TOKENS_SQL} AS tokens FROM ad_impressions"
+
+CLEAN_SIZE_SQL = f"SELECT impid, {SIZE_TEXT_SQL} AS size FROM ad_impressions"
+
+CLEAN_NETWORK_SQL = f"""
+WITH f AS (SELECT impid, CASE WHEN network IS NULL OR network = '' THEN coalesce({_NETWORK_MODE_SQL}, network)
+                         ELSE network END AS network FROM ad_impressions WHERE os IS NOT NULL)
+SELECT impid, {CARRIER_SQL} AS network FROM f"""
+
+CLEAN_TYPE_SQL = f"""
+SELECT impid, CASE WHEN type IS NULL OR type = 'CLICK' THEN coalesce({_TYPE_MODE_SQL}, type) ELSE type END AS type
+FROM ad_impressions WHERE os IS NOT NULL"""
+
+IMPUTE_MEAN_SQL = """
+SELECT impid, coalesce(bidfloor, (SELECT coalesce(avg(bidfloor), 0.0) FROM ad_impressions WHERE os IS NOT NULL))
+       AS bidfloor
+FROM ad_impressions WHERE os IS NOT NULL"""
+
+CLEAN_OS_SQL = """
+WITH n AS (SELECT impid, CASE WHEN contains(lower(os), 'windows') THEN 'windows' ELSE lower(os) END AS os
+           FROM ad_impressions WHERE os IS NOT NULL),
+c AS (SELECT os, count(*) AS k FROM n GROUP BY 1)
+SELECT impid, CASE WHEN c.k >= 100000 THEN n.os ELSE 'other' END AS os FROM n JOIN c USING (os)"""
+
+COLLAPSE_RARE_SQL = """
+WITH c AS (SELECT publisher, count(*) AS k FROM ad_impressions WHERE publisher IS NOT NULL GROUP BY 1)
+SELECT impid, CASE WHEN c.k >= 100000 THEN a.publisher ELSE 'other' END AS publisher
+FROM ad_impressions a JOIN c USING (publisher)"""
+
+CLEANING_STATISTICS_SQL = f"""
+WITH kept AS (SELECT * FROM ad_impressions WHERE os IS NOT NULL),
+norm AS (SELECT CASE WHEN contains(lower(os), 'windows') THEN 'windows' ELSE lower(os) END AS v FROM kept)
+SELECT 'os_kept' AS statistic, v AS value, count(*) AS count, CAST(NULL AS DOUBLE) AS mean
+FROM norm GROUP BY v HAVING count(*) >= 100000
+UNION ALL
+SELECT 'network_mode', network, count(*), NULL FROM kept WHERE network = {_NETWORK_MODE_SQL} GROUP BY network
+UNION ALL
+SELECT 'type_mode', type, count(*), NULL FROM kept WHERE type = {_TYPE_MODE_SQL} GROUP BY type
+UNION ALL
+SELECT 'bidfloor_mean', NULL, count(bidfloor), coalesce(avg(bidfloor), 0.0) FROM kept"""
+
+STAGE_COUNTS_SQL = """
+SELECT 'raw' AS stage, count(*) AS n_rows FROM ad_impressions
+UNION ALL SELECT 'null_os', count(*) FROM ad_impressions WHERE os IS NULL
+UNION ALL SELECT 'cleaned', count(*) FROM ad_impressions WHERE os IS NOT NULL"""
+
+JOIN_FREQUENCY_SQL = """
+SELECT impid, publisher, n FROM ad_impressions
+JOIN (SELECT publisher, count(*) AS n FROM ad_impressions WHERE publisher IS NOT NULL GROUP BY 1) USING (publisher)"""
+
+VALUE_COUNTS_SQL = """
+SELECT 'os' AS feature, os AS value, count(*) AS n FROM ad_impressions GROUP BY 2
+UNION ALL SELECT 'network', network, count(*) FROM ad_impressions GROUP BY 2
+UNION ALL SELECT 'appOrSite', appOrSite, count(*) FROM ad_impressions GROUP BY 2
+UNION ALL SELECT 'type', type, count(*) FROM ad_impressions GROUP BY 2"""
+
+COLUMN_MODE_SQL = """
+WITH v AS (SELECT 'os' AS feature, os AS value FROM ad_impressions
+           UNION ALL SELECT 'network', network FROM ad_impressions
+           UNION ALL SELECT 'appOrSite', appOrSite FROM ad_impressions
+           UNION ALL SELECT 'type', type FROM ad_impressions),
+c AS (SELECT feature, value, count(*) AS n FROM v WHERE value IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY feature ORDER BY n DESC, value) AS rk FROM c)
+SELECT f.feature, r.value AS mode, coalesce(r.n, 0) AS n
+FROM (SELECT unnest(['os', 'network', 'appOrSite', 'type']) AS feature) f
+LEFT JOIN r ON r.feature = f.feature AND r.rk = 1"""
+
+DISTINCT_SIZES_SQL = "SELECT size, count(*) AS n FROM ad_impressions GROUP BY size"
+
+TOKEN_VOCABULARY_SQL = f"""
+SELECT token, count(*) AS n_rows, list_contains([{', '.join(repr(c) for c in INTEREST_VOCABULARY)}], token)
+       AS in_vocabulary
+FROM (SELECT unnest({TOKENS_SQL}) AS token FROM ad_impressions) GROUP BY token"""
+
+TOP_BY_COUNT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, publisher) AS INTEGER) AS rank, publisher, n
+FROM (SELECT publisher, count(*) AS n FROM ad_impressions WHERE publisher IS NOT NULL GROUP BY 1)
+ORDER BY n DESC, publisher LIMIT 10"""
+
+TRAIN_TEST_SPLIT_SQL = """
+SELECT impid, CASE WHEN ('0x' || substr(md5('11:' || impid), 1, 8))::BIGINT < 0.8 * 4294967296
+                   THEN 'train' ELSE 'test' END AS split
+FROM ad_impressions"""
+
+MISSING_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column, count(*) AS n_rows, count(*) - count(\"{c}\") AS n_null, "
+    + (f"CAST(sum(CASE WHEN \"{c}\" = '' THEN 1 ELSE 0 END) AS BIGINT)" if c not in ("timestamp", "bidfloor", "size", "label")
+       else ("CAST(sum(CASE WHEN len(size) = 0 THEN 1 ELSE 0 END) AS BIGINT)" if c == "size" else "CAST(0 AS BIGINT)"))
+    + " AS n_empty FROM ad_impressions"
+    for c in ["impid", "os", "network", "appOrSite", "timestamp", "bidfloor", "size", "interests", "label", "type",
+              "user", "publisher", "media", "exchange", "city"])

@@ -89,3 +89,86 @@ def area_under_pr(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_area_under_roc(spark: SparkSession, data_dir: str, bins: int = 1000) -> DataFrame:
     """ROC area per model from at most ``bins`` quantile bins of the scores."""
     return M.approx_area_under_roc(_scores(spark, data_dir).select("model", "score", "label"), bins=bins)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# What each job returns, over a view named holdout_scores.
+
+_COUNTS_SQL = """
+c AS (SELECT model,
+        sum(CASE WHEN label = 0 AND prediction = 0 THEN 1 ELSE 0 END)::BIGINT AS tn,
+        sum(CASE WHEN label = 0 AND prediction = 1 THEN 1 ELSE 0 END)::BIGINT AS fp,
+        sum(CASE WHEN label = 1 AND prediction = 0 THEN 1 ELSE 0 END)::BIGINT AS fn,
+        sum(CASE WHEN label = 1 AND prediction = 1 THEN 1 ELSE 0 END)::BIGINT AS tp
+      FROM holdout_scores GROUP BY model),
+k AS (SELECT model, 0.0::DOUBLE AS label, tn + fp AS n_c, tn AS tp_c, tn + fn AS pred_c, tn + fp + fn + tp AS n FROM c
+      UNION ALL SELECT model, 1.0::DOUBLE, tp + fn, tp, tp + fp, tn + fp + fn + tp FROM c),
+p AS (SELECT *, CASE WHEN pred_c > 0 THEN tp_c / pred_c ELSE 0.0::DOUBLE END AS pc,
+             CASE WHEN n_c > 0 THEN tp_c / n_c ELSE 0.0::DOUBLE END AS rc FROM k WHERE n_c > 0)"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH {_COUNTS_SQL.strip()}
+SELECT model, 0.0::DOUBLE AS label, 0.0::DOUBLE AS prediction, tn AS n FROM c
+UNION ALL SELECT model, 0.0::DOUBLE, 1.0::DOUBLE, fp FROM c
+UNION ALL SELECT model, 1.0::DOUBLE, 0.0::DOUBLE, fn FROM c
+UNION ALL SELECT model, 1.0::DOUBLE, 1.0::DOUBLE, tp FROM c"""
+
+ACCURACY_SQL = f"WITH {_COUNTS_SQL.strip()} SELECT model, (tn + tp) / (tn + fp + fn + tp) AS accuracy FROM c"
+
+WEIGHTED_PRECISION_SQL = (f"WITH {_COUNTS_SQL.strip()} "
+                          "SELECT model, sum(n_c / n * pc) AS weighted_precision FROM p GROUP BY model")
+
+WEIGHTED_RECALL_SQL = (f"WITH {_COUNTS_SQL.strip()} "
+                       "SELECT model, sum(n_c / n * rc) AS weighted_recall FROM p GROUP BY model")
+
+RECALL_BY_LABEL_SQL = f"WITH {_COUNTS_SQL.strip()} SELECT model, label, rc AS recall FROM p"
+
+WEIGHTED_F_MEASURE_SQL = f"""
+WITH {_COUNTS_SQL.strip()},
+b AS (SELECT unnest([0.5::DOUBLE, 1.0::DOUBLE]) AS beta)
+SELECT model, beta, sum(n_c / n * CASE WHEN beta * beta * pc + rc > 0
+                                  THEN (1 + beta * beta) * pc * rc / (beta * beta * pc + rc) ELSE 0.0 END)
+       AS f_measure
+FROM p, b GROUP BY model, beta"""
+
+_CURVE_SQL = """
+g AS (SELECT model, score, sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS tp,
+             sum(CASE WHEN label = 0 THEN 1 ELSE 0 END) AS fp FROM holdout_scores GROUP BY model, score),
+cu AS (SELECT *, sum(tp) OVER w AS cum_tp, sum(fp) OVER w AS cum_fp,
+              sum(tp) OVER (PARTITION BY model) AS P, sum(fp) OVER (PARTITION BY model) AS N
+       FROM g WINDOW w AS (PARTITION BY model ORDER BY score DESC ROWS UNBOUNDED PRECEDING)),
+pr AS (SELECT *, cum_tp / (cum_tp + cum_fp) AS precision, CASE WHEN P > 0 THEN cum_tp / P ELSE 0.0 END AS recall
+       FROM cu)"""
+
+PRECISION_BY_THRESHOLD_SQL = f"WITH {_CURVE_SQL.strip()} SELECT model, score AS threshold, precision FROM pr"
+
+RECALL_BY_THRESHOLD_SQL = f"WITH {_CURVE_SQL.strip()} SELECT model, score AS threshold, recall FROM pr"
+
+F_MEASURE_BY_THRESHOLD_SQL = f"""
+WITH {_CURVE_SQL.strip()}
+SELECT model, score AS threshold,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1,
+       CASE WHEN 0.25 * precision + recall > 0 THEN 1.25 * precision * recall / (0.25 * precision + recall)
+            ELSE 0.0 END AS f05
+FROM pr"""
+
+BEST_F1_THRESHOLD_SQL = f"""
+WITH {_CURVE_SQL.strip()},
+f AS (SELECT model, score AS threshold, precision, recall,
+             CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1
+      FROM pr),
+r AS (SELECT *, row_number() OVER (PARTITION BY model ORDER BY f1 DESC, threshold DESC) AS rk FROM f)
+SELECT model, threshold, f1, precision, recall FROM r WHERE rk = 1"""
+
+AREA_UNDER_ROC_SQL = f"""
+WITH {_CURVE_SQL.strip()}
+SELECT model, CASE WHEN max(P) > 0 AND max(N) > 0 THEN sum(fp * (2 * cum_tp - tp) / (2.0 * N * P)) END
+       AS area_under_roc
+FROM cu GROUP BY model"""
+
+AREA_UNDER_PR_SQL = f"""
+WITH {_CURVE_SQL.strip()},
+q AS (SELECT *, CASE WHEN cum_tp - tp + cum_fp - fp > 0 THEN (cum_tp - tp) / (cum_tp - tp + cum_fp - fp)
+                     ELSE precision END AS prev_precision FROM pr)
+SELECT model, CASE WHEN max(P) > 0 THEN sum(tp / P * (precision + prev_precision) / 2) END AS area_under_pr
+FROM q GROUP BY model"""

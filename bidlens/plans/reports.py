@@ -68,3 +68,66 @@ def bidfloor_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count("bidfloor").alias("n_priced"),
                  F.avg("bidfloor").alias("avg_bidfloor"), F.min("bidfloor").alias("min_bidfloor"),
                  F.max("bidfloor").alias("max_bidfloor")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states what the job of the same name returns, over views named after
+# the tables, with default parameters. Tests compare the jobs with them.
+
+HOUR_TEXT_SQL = "lpad(CAST((floor(timestamp / 3600)::BIGINT % 24 + 24) % 24 AS VARCHAR), 2, '0')"
+SIZE_TEXT_SQL = ("CASE WHEN size IS NOT NULL AND len(size) >= 2 AND size[1] IS NOT NULL AND size[2] IS NOT NULL "
+                 "THEN CAST(size[1] AS VARCHAR) || 'x' || CAST(size[2] AS VARCHAR) ELSE 'null' END")
+TOKENS_SQL = ("list_sort(list_distinct(list_transform(list_filter(string_split(coalesce(interests, ''), ','), "
+              "lambda p: starts_with(p, 'IAB')), lambda p: upper(p))))")
+CARRIER_SQL = """CASE WHEN starts_with(network, '208-') THEN CASE
+      WHEN substr(network, 5) IN ('1', '01', '2', '02', '91', '95') THEN 'orange'
+      WHEN substr(network, 5) IN ('9', '09', '10', '11', '13') THEN 'sfr'
+      WHEN substr(network, 5) IN ('20', '21') THEN 'bouygues'
+      WHEN substr(network, 5) IN ('15', '16') THEN 'free'
+      ELSE 'NA' END ELSE 'other' END"""
+
+CLICK_RATE_BY_HOUR_SQL = f"""
+SELECT {HOUR_TEXT_SQL} AS hour, count(*) AS impressions,
+       CAST(sum(CASE WHEN label THEN 1 ELSE 0 END) AS BIGINT) AS clicks,
+       sum(CASE WHEN label THEN 1 ELSE 0 END) / count(*) AS click_rate
+FROM ad_impressions GROUP BY 1"""
+
+CLICK_RATE_BY_SIZE_SQL = f"""
+SELECT {SIZE_TEXT_SQL} AS size, count(*) AS impressions,
+       CAST(sum(CASE WHEN label THEN 1 ELSE 0 END) AS BIGINT) AS clicks,
+       sum(CASE WHEN label THEN 1 ELSE 0 END) / count(*) AS click_rate
+FROM ad_impressions GROUP BY 1"""
+
+BIDFLOOR_BY_CARRIER_SQL = f"""
+SELECT {CARRIER_SQL} AS carrier, count(*) AS n_rows, count(bidfloor) AS n_priced,
+       avg(bidfloor) AS avg_bidfloor, min(bidfloor) AS min_bidfloor, max(bidfloor) AS max_bidfloor
+FROM ad_impressions GROUP BY 1"""
+
+CLICK_RATE_BY_PUBLISHER_SQL = """
+WITH counts AS (SELECT publisher, count(*) AS n FROM ad_impressions WHERE publisher IS NOT NULL GROUP BY 1)
+SELECT CASE WHEN c.n >= 100000 THEN a.publisher ELSE 'other' END AS publisher, count(*) AS impressions,
+       CAST(sum(CASE WHEN label THEN 1 ELSE 0 END) AS BIGINT) AS clicks,
+       sum(CASE WHEN label THEN 1 ELSE 0 END) / count(*) AS click_rate
+FROM ad_impressions a JOIN counts c USING (publisher) GROUP BY 1"""
+
+CLICK_RATE_BY_OS_NETWORK_SQL = f"""
+WITH kept AS (SELECT * FROM ad_impressions WHERE os IS NOT NULL),
+norm AS (SELECT *, CASE WHEN contains(lower(os), 'windows') THEN 'windows' ELSE lower(os) END AS os_n FROM kept),
+os_counts AS (SELECT os_n, count(*) AS n FROM norm GROUP BY 1),
+net_mode AS (SELECT network AS m FROM kept WHERE network IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, network LIMIT 1),
+filled AS (SELECT n.*, CASE WHEN (network IS NULL OR network = '') AND (SELECT count(*) FROM net_mode) > 0
+                       THEN (SELECT m FROM net_mode) ELSE network END AS network_f FROM norm n)
+SELECT CASE WHEN oc.n >= 100000 THEN f.os_n ELSE 'other' END AS os,
+       {CARRIER_SQL.replace('network', 'network_f')} AS network,
+       count(*) AS impressions, CAST(sum(CASE WHEN label THEN 1 ELSE 0 END) AS BIGINT) AS clicks,
+       sum(CASE WHEN label THEN 1 ELSE 0 END) / count(*) AS click_rate
+FROM filled f JOIN os_counts oc USING (os_n) GROUP BY 1, 2"""
+
+CLICK_RATE_BY_INTEREST_SQL = f"""
+WITH toks AS (SELECT unnest({TOKENS_SQL}) AS interest, label FROM ad_impressions),
+agg AS (SELECT interest, count(*) AS impressions, sum(CASE WHEN label THEN 1 ELSE 0 END) AS clicks
+        FROM toks GROUP BY 1)
+SELECT v.interest, coalesce(a.impressions, 0) AS impressions, CAST(coalesce(a.clicks, 0) AS BIGINT) AS clicks,
+       CASE WHEN coalesce(a.impressions, 0) > 0 THEN a.clicks / a.impressions END AS click_rate
+FROM (SELECT unnest([{', '.join(repr(c) for c in INTEREST_VOCABULARY)}]) AS interest) v
+LEFT JOIN agg a USING (interest)"""
