@@ -20,15 +20,6 @@ from pyspark.sql import functions as F
 from bidlens.operators.profiling import stack_columns
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries step: subtract the (k+1)-th largest count and keep what stays positive."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
-
-
 def misra_gries(df: DataFrame, keys: Sequence[str], value: str, error: float) -> DataFrame:
     """Estimated row counts per (keys, value) for frequent values, null values skipped.
 
@@ -39,6 +30,15 @@ def misra_gries(df: DataFrame, keys: Sequence[str], value: str, error: float) ->
     cols = [*keys, value]
     rows = df.select(*cols).where(F.col(value).isNotNull())
 
+    # The task function and its helper are nested so that they travel to the executors
+    # by value: the tasks need pandas, not this package.
+    def reduce(counts: pd.Series) -> pd.Series:
+        """Misra-Gries step: subtract the (k+1)-th largest count, keep what stays positive."""
+        if len(counts) <= k:
+            return counts
+        cut = counts.nlargest(k + 1).iloc[-1]
+        return counts[counts > cut] - cut
+
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summaries: dict[tuple, pd.Series] = {}
         for pdf in batches:
@@ -47,9 +47,9 @@ def misra_gries(df: DataFrame, keys: Sequence[str], value: str, error: float) ->
                 counts = part[value].value_counts()
                 prev = summaries.get(group)
                 merged = counts if prev is None else prev.add(counts, fill_value=0)
-                summaries[group] = _reduce(merged, k) if len(merged) > 2 * k else merged
+                summaries[group] = reduce(merged) if len(merged) > 2 * k else merged
         for group, counts in summaries.items():
-            counts = _reduce(counts, k)
+            counts = reduce(counts)
             out = pd.DataFrame({value: counts.index.astype(object), "n": counts.values.astype("int64")})
             for name, g in zip(keys, group):
                 out.insert(0, name, g)
