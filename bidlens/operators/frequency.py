@@ -43,3 +43,16 @@ def collapse_rare(df: DataFrame, column: str, min_count: int = DEFAULT_MIN_COUNT
     rows = df.where(F.col(column).isNotNull())
     joined = rows.join(kept, column, "left")
     return joined.withColumn(column, F.when(F.col("_kept"), F.col(column)).otherwise(F.lit(other))).drop("_kept")
+
+
+def attach_predictions(rows: DataFrame, predictions: DataFrame, key: str = "impid",
+                       prediction: str = "prediction") -> DataFrame:
+    """Join predicted classes back to rows by a real key (inner join, every matching pair).
+
+    ``prediction`` becomes a boolean (0.0 is false) placed first. Keys are near-unique
+    ids here, so the join shuffles both sides evenly; adaptive execution broadcasts the
+    prediction side when its measured size allows.
+    """
+    preds = predictions.select(key, (F.col(prediction) != 0.0).alias("_prediction"))
+    joined = rows.join(preds, key, "inner")
+    return joined.select(F.col("_prediction").alias(prediction), *rows.columns)

@@ -16,7 +16,7 @@ from bidlens.operators.cleaning import (
     impute_mean_column,
     statistics_table,
 )
-from bidlens.operators.frequency import collapse_rare, join_frequency
+from bidlens.operators.frequency import attach_predictions, collapse_rare, join_frequency
 from bidlens.operators.profiling import (
     column_mode,
     distinct_values_with_counts,
@@ -160,9 +160,22 @@ def random_split_job(spark: SparkSession, data_dir: str, seed: int = 11) -> Data
     return random_split(_log(spark, data_dir).select("impid"), (0.8, 0.2), seed)
 
 
+def attach_lr_predictions(spark: SparkSession, data_dir: str, model: str = "LR") -> DataFrame:
+    """Holdout predictions of one model joined back to the raw impressions by impid."""
+    rows = _log(spark, data_dir).select("impid", "os", "network", "appOrSite", "timestamp", "bidfloor",
+                                        "interests", "type")
+    preds = read_table(spark, data_dir, "holdout_scores").where(F.col("model") == model)
+    return attach_predictions(rows, preds, "impid")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # What each job returns with default parameters, over views named after the tables.
 
+ATTACH_PREDICTIONS_SQL = """
+SELECT h.prediction <> 0.0 AS prediction, a.impid, a.os, a.network, a.appOrSite, a.timestamp, a.bidfloor,
+       a.interests, a.type
+FROM ad_impressions a JOIN holdout_scores h ON a.impid = h.impid AND h.model = 'LR'"""
+
 _NETWORK_MODE_SQL = ("(SELECT network FROM ad_impressions WHERE os IS NOT NULL AND network IS NOT NULL "
                      "GROUP BY 1 ORDER BY count(*) DESC, network LIMIT 1)")
 _TYPE_MODE_SQL = ("(SELECT type FROM ad_impressions WHERE os IS NOT NULL AND type IS NOT NULL "

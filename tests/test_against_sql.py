@@ -33,6 +33,7 @@ CASES = [
     (C.top_publishers, C.TOP_BY_COUNT_SQL),
     (C.train_test_split, C.TRAIN_TEST_SPLIT_SQL),
     (C.missing_values_job, C.MISSING_VALUES_SQL),
+    (C.attach_lr_predictions, C.ATTACH_PREDICTIONS_SQL),
     (E.confusion_matrix, E.CONFUSION_MATRIX_SQL),
     (E.accuracy, E.ACCURACY_SQL),
     (E.weighted_precision, E.WEIGHTED_PRECISION_SQL),
