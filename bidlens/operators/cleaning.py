@@ -77,10 +77,12 @@ def statistics_from_counts(counts: DataFrame, min_count: int) -> DataFrame:
              .select(F.concat(F.col("feature"), F.lit("_mode")).alias("statistic"),
                      F.col("best.value").alias("value"), (-F.col("best.neg_n")).alias("count"),
                      F.lit(None).cast("double").alias("mean")))
-    mean = (counts.where(F.col("feature") == "bidfloor")
-            .select(F.lit("bidfloor_mean").alias("statistic"), F.lit(None).cast("string").alias("value"),
-                    F.col("x_n").alias("count"),
-                    F.coalesce(F.col("x_sum") / F.col("x_n"), F.lit(0.0)).alias("mean")))
+    # A global aggregate always yields one row, so an empty log still reports count 0, mean 0.0.
+    priced = counts.where(F.col("feature") == "bidfloor").agg(
+        F.coalesce(F.sum("x_n"), F.lit(0)).cast("bigint").alias("count"),
+        F.coalesce(F.try_divide(F.sum("x_sum"), F.sum("x_n")), F.lit(0.0)).alias("mean"))
+    mean = priced.select(F.lit("bidfloor_mean").alias("statistic"), F.lit(None).cast("string").alias("value"),
+                         "count", "mean")
     return os_kept.unionByName(modes).unionByName(mean)
 
 
@@ -92,12 +94,7 @@ def statistics_table(df: DataFrame, min_count: int = DEFAULT_MIN_COUNT) -> DataF
     non-null floors and their mean (0.0 when there are none).
     """
     counts = feature_counts(df.where(F.col("os").isNotNull()))
-    stats = statistics_from_counts(counts, min_count)
-    empty_mean = (df.sparkSession.createDataFrame(
-        [("bidfloor_mean", None, 0, 0.0)], STATISTICS_SCHEMA))
-    # An empty log has no 'bidfloor' group; fall back to the zero row in that case only.
-    has_mean = stats.where(F.col("statistic") == "bidfloor_mean")
-    return stats.unionByName(empty_mean.join(has_mean.select("statistic"), "statistic", "left_anti"))
+    return statistics_from_counts(counts, min_count)
 
 
 @dataclass

@@ -8,6 +8,7 @@ is the model itself (category labels, coefficients, tree), never the rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes
 from pyspark.ml.feature import PCA, StandardScaler, VectorIndexer
@@ -88,6 +89,28 @@ def decision_tree(seed: int = 11) -> Pipeline:
                             vi, pca, dt])
 
 
+def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """Fit a pipeline whose last stage is an iterative estimator.
+
+    The feature stages are fitted first; the rows they produce are persisted with only
+    the columns the estimator reads (memory, then disk), so every solver iteration reads
+    the cached vectors instead of re-running the scan, cleaning and encoding. A lost
+    cache block is recomputed from its lineage.
+    """
+    stages = pipeline.getStages()
+    features = Pipeline(stages=stages[:-1]).fit(train)
+    estimator = stages[-1]
+    cols = [estimator.getFeaturesCol(), estimator.getLabelCol()]
+    if estimator.hasParam("weightCol") and estimator.isDefined("weightCol") and estimator.getOrDefault("weightCol"):
+        cols.append(estimator.getOrDefault("weightCol"))
+    rows = features.transform(train).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = estimator.fit(rows)
+    finally:
+        rows.unpersist()
+    return PipelineModel(stages=features.stages + [model])
+
+
 def predictions(model: PipelineModel, rows: DataFrame, keep=("impid",)) -> DataFrame:
     """keep columns, click probability and predicted class of each row."""
     out = model.transform(rows)

@@ -57,7 +57,7 @@ def train_from_frame(raw: DataFrame, model_dir: str, min_count: int = DEFAULT_MI
     stats = fit_cleaning_statistics(train_raw, min_count)
     train = MO.training_frame(apply_cleaning(train_raw, stats, keep=("impid",), with_flags=False))
     test = MO.scoring_frame(apply_cleaning(test_raw, stats, keep=("impid",), with_flags=False))
-    model = MO.logistic_onehot().fit(train)
+    model = MO.fit(MO.logistic_onehot(), train)
     model.write().overwrite().save(os.path.join(model_dir, MODEL))
     save_statistics(stats, spark, os.path.join(model_dir, STATISTICS))
     stage_counts(raw.select("os")).write.mode("overwrite").parquet(os.path.join(model_dir, STAGE_COUNTS))
