@@ -70,6 +70,22 @@ def bidfloor_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.max("bidfloor").alias("max_bidfloor")))
 
 
+def click_rate_by_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click rate per ad exchange (null exchange as its own group), to compare bidding sources."""
+    raw = read_table(spark, data_dir, IMPRESSIONS)
+    return click_rates(raw, ["exchange"], F.col("label"))
+
+
+def score_calibration(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """Per model and score band [k/bands, (k+1)/bands): rows, mean predicted score and the
+    observed click rate, to see whether the holdout probabilities are calibrated."""
+    scores = read_table(spark, data_dir, "holdout_scores")
+    band = F.least(F.floor(F.col("score") * bands), F.lit(bands - 1)).cast("int")
+    return (scores.groupBy("model", band.alias("band"))
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"),
+                 F.avg("label").alias("click_rate")))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Each constant states what the job of the same name returns, over views named after
 # the tables, with default parameters. Tests compare the jobs with them.
@@ -131,3 +147,13 @@ SELECT v.interest, coalesce(a.impressions, 0) AS impressions, CAST(coalesce(a.cl
        CASE WHEN coalesce(a.impressions, 0) > 0 THEN a.clicks / a.impressions END AS click_rate
 FROM (SELECT unnest([{', '.join(repr(c) for c in INTEREST_VOCABULARY)}]) AS interest) v
 LEFT JOIN agg a USING (interest)"""
+
+CLICK_RATE_BY_EXCHANGE_SQL = """
+SELECT exchange, count(*) AS impressions, CAST(sum(CASE WHEN label THEN 1 ELSE 0 END) AS BIGINT) AS clicks,
+       sum(CASE WHEN label THEN 1 ELSE 0 END) / count(*) AS click_rate
+FROM ad_impressions GROUP BY 1"""
+
+SCORE_CALIBRATION_SQL = """
+SELECT model, CAST(least(floor(score * 10), 9) AS INTEGER) AS band, count(*) AS n, avg(score) AS mean_score,
+       avg(label) AS click_rate
+FROM holdout_scores GROUP BY 1, 2"""

@@ -14,6 +14,8 @@ CASES = [
     (R.click_rate_by_interest, R.CLICK_RATE_BY_INTEREST_SQL),
     (R.click_rate_by_publisher, R.CLICK_RATE_BY_PUBLISHER_SQL),
     (R.bidfloor_by_carrier, R.BIDFLOOR_BY_CARRIER_SQL),
+    (R.click_rate_by_exchange, R.CLICK_RATE_BY_EXCHANGE_SQL),
+    (R.score_calibration, R.SCORE_CALIBRATION_SQL),
     (C.clean_os, C.CLEAN_OS_SQL),
     (C.collapse_rare_publishers, C.COLLAPSE_RARE_SQL),
     (C.carrier_lookup, C.CARRIER_LOOKUP_SQL),
