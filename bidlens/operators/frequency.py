@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.lookups import DEFAULT_MIN_COUNT
+from bidlens.operators.sketches import hot_keys_sketch
 
 
 HOT_SHARE = 0.001
@@ -89,10 +90,10 @@ def attach_predictions(rows: DataFrame, predictions: DataFrame, key: str = "impi
                        prediction: str = "prediction") -> DataFrame:
     """Join predicted classes back to rows by a real key (inner join, every matching pair).
 
-    ``prediction`` becomes a boolean (0.0 is false) placed first. Keys are near-unique
-    ids here, so the join shuffles both sides evenly; adaptive execution broadcasts the
-    prediction side when its measured size allows.
+    ``prediction`` becomes a boolean (0.0 is false) placed first. Keys are ids, but a
+    group of copies of one row may be large: such keys (found by a one-pass sketch) are
+    salted so that the pairs they produce are spread over many tasks.
     """
     preds = predictions.select(key, (F.col(prediction) != 0.0).alias("_prediction"))
-    joined = rows.join(preds, key, "inner")
+    joined = salted_join(rows, preds, key, "inner", hot_keys_sketch(rows, key))
     return joined.select(F.col("_prediction").alias(prediction), *rows.columns)

@@ -60,6 +60,16 @@ def misra_gries(df: DataFrame, keys: Sequence[str], value: str, error: float) ->
     return partial.groupBy(*keys, value).agg(F.sum("n").cast("bigint").alias("n_estimate"))
 
 
+def hot_keys_sketch(df: DataFrame, key: str, share: float = 0.001) -> DataFrame:
+    """Keys that may hold more than ``share`` of the rows, found in one pass without
+    shuffling every key: a Misra-Gries summary with error ``share / 2`` lists every key
+    above the share, and at most ``2 / share`` keys pass the cut."""
+    error = share / 2
+    total = df.where(F.col(key).isNotNull()).count()
+    est = misra_gries(df, [], key, error)
+    return est.where(F.col("n_estimate") > F.lit(error * total)).select(key)
+
+
 def frequent_values(df: DataFrame, column: str, min_count: int, error: float = 0.001) -> DataFrame:
     """Values with an estimated count of at least ``min_count`` (one pass, bounded memory)."""
     est = misra_gries(df, [], column, error)

@@ -74,3 +74,18 @@ def test_stream_scoring_restart_is_exactly_once(spark, sf0001, scratch):
     assert len(offsets) == len(set(offsets))
     batch = W.score_impressions(spark, sf0001, model_dir=model_dir)
     assert sorted(offsets) == sorted(r["msg_offset"] for r in batch.select("msg_offset").collect())
+
+
+def test_copies_of_one_id_are_spread(spark):
+    from bidlens.operators.frequency import attach_predictions
+
+    # Made-up rows: one id repeated 3,000 times on the left and 3 times on the right.
+    left = spark.range(9000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("dup")).otherwise(F.col("id").cast("string")).alias("impid"),
+        F.col("id").alias("k"))
+    right = spark.createDataFrame([("dup", 1.0), ("dup", 0.0), ("dup", 1.0), ("5", 0.0), ("7", 1.0)],
+                                  "impid string, prediction double")
+    out = attach_predictions(left, right)
+    assert out.count() == 3000 * 3 + 2
+    dup = out.where(F.col("impid") == "dup")
+    assert dup.where(F.col("prediction")).count() == 6000
