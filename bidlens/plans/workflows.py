@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidlens.lookups import DEFAULT_MIN_COUNT
 from bidlens.plans.scoring import score_messages, train_from_frame
@@ -20,13 +24,49 @@ def train_click_model_table(spark: SparkSession, data_dir: str, min_count: int =
     """Train the click model from the Parquet impression log; holdout metrics out."""
     model_dir = model_dir or model_folder(spark, data_dir)
     metrics = train_from_frame(read_table(spark, data_dir, "ad_impressions"), model_dir, min_count)
-    return spark.createDataFrame(metrics.collect(), metrics.schema)
+    result = spark.createDataFrame(metrics.collect(), metrics.schema)
+    record_training_source(spark, data_dir, model_dir, min_count)
+    return result
+
+
+SOURCE = "source"
+
+
+def training_source(spark: SparkSession, data_dir: str, min_count: int) -> str:
+    """A fingerprint of the training log: row count, newest file time, and min_count.
+
+    Both numbers come from Parquet footers and file listings (no data pages are read).
+    """
+    log = read_table(spark, data_dir, "ad_impressions")
+    row = log.select("_metadata.file_modification_time").agg(
+        F.count(F.lit(1)).alias("n"), F.max("file_modification_time").alias("t")).first()
+    return f"{row['n']}|{row['t']}|{min_count}"
+
+
+def record_training_source(spark: SparkSession, data_dir: str, model_dir: str, min_count: int) -> None:
+    """Store the fingerprint of the log a model was trained on, next to the model."""
+    text = training_source(spark, data_dir, min_count)
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(
+        os.path.join(model_dir, SOURCE))
+
+
+def _recorded_source(spark: SparkSession, model_dir: str) -> str | None:
+    try:
+        row = spark.read.text(os.path.join(model_dir, SOURCE)).first()
+    except AnalysisException:
+        return None
+    return row["value"] if row else None
 
 
 def ensure_click_model(spark: SparkSession, data_dir: str, min_count: int = DEFAULT_MIN_COUNT) -> str:
-    """Train (or retrain) the click model of ``data_dir`` and return its folder."""
+    """The folder of a click model trained on the current ``data_dir`` log.
+
+    A model saved earlier is reused when the log it was trained on (row count, newest
+    file, min_count) is unchanged; otherwise the model is trained and saved again.
+    """
     model_dir = model_folder(spark, data_dir)
-    train_click_model_table(spark, data_dir, min_count, model_dir)
+    if _recorded_source(spark, model_dir) != training_source(spark, data_dir, min_count):
+        train_click_model_table(spark, data_dir, min_count, model_dir)
     return model_dir
 
 
