@@ -41,6 +41,9 @@ STATISTICS_SCHEMA = T.StructType([
     T.StructField("mean", T.DoubleType()),
 ])
 
+# Decimal type for exact sums of floor prices (20 integer and 18 fractional digits).
+EXACT_SUM_TYPE = "decimal(38,18)"
+
 CLEANED_FEATURES = ["os", "network", "appOrSite", "timestamp", "bidfloor", "size", "interests", "label", "type"]
 
 
@@ -50,6 +53,9 @@ def feature_counts(df: DataFrame) -> DataFrame:
 
     Input: rows whose ``os`` is not null. One scan; the aggregation combines map-side,
     so a value held by a third of the rows still ships one partial count per task.
+    Finite floors are also summed as decimals: that sum is exact in any order, so the
+    mean (which becomes a category value once imputed) does not depend on partitioning
+    or on stream batch boundaries.
     """
     def entry(name: str, value: Column, x: Column) -> Column:
         return F.struct(F.lit(name).alias("feature"), value.cast("string").alias("value"), x.alias("x"))
@@ -61,8 +67,12 @@ def feature_counts(df: DataFrame) -> DataFrame:
         entry("type", F.col("type"), no_x),
         entry("bidfloor", F.lit(None), F.col("bidfloor").cast("double")),
     )))
+    x = F.col("x")
+    finite = ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
     return exploded.groupBy("feature", "value").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("x_sum"), F.count("x").alias("x_n"))
+        F.count(F.lit(1)).alias("n"), F.sum(x).alias("x_sum"), F.count(x).alias("x_n"),
+        F.sum(F.when(finite, x.cast(EXACT_SUM_TYPE))).alias("x_exact"),
+        F.sum(F.when(x.isNotNull() & ~finite, 1).otherwise(0)).alias("x_odd"))
 
 
 def statistics_from_counts(counts: DataFrame, min_count: int) -> DataFrame:
@@ -78,9 +88,13 @@ def statistics_from_counts(counts: DataFrame, min_count: int) -> DataFrame:
                      F.col("best.value").alias("value"), (-F.col("best.neg_n")).alias("count"),
                      F.lit(None).cast("double").alias("mean")))
     # A global aggregate always yields one row, so an empty log still reports count 0, mean 0.0.
+    # NaN or infinite floors keep double arithmetic (a NaN makes the mean NaN); otherwise
+    # the exact decimal sum is turned into a double once and divided.
+    exact = F.try_divide(F.sum("x_exact").cast("double"), F.sum("x_n"))
+    plain = F.try_divide(F.sum("x_sum"), F.sum("x_n"))
     priced = counts.where(F.col("feature") == "bidfloor").agg(
         F.coalesce(F.sum("x_n"), F.lit(0)).cast("bigint").alias("count"),
-        F.coalesce(F.try_divide(F.sum("x_sum"), F.sum("x_n")), F.lit(0.0)).alias("mean"))
+        F.coalesce(F.when(F.sum("x_odd") > 0, plain).otherwise(exact), F.lit(0.0)).alias("mean"))
     mean = priced.select(F.lit("bidfloor_mean").alias("statistic"), F.lit(None).cast("string").alias("value"),
                          "count", "mean")
     return os_kept.unionByName(modes).unionByName(mean)
