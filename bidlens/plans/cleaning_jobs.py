@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.functions import carrier_name, hour_of_day, interest_tokens, size_text
 from bidlens.lookups import DEFAULT_MIN_COUNT, INTEREST_VOCABULARY
 from bidlens.operators.cleaning import (
+    STATISTICS_SCHEMA,
+    CleaningStatistics,
     apply_cleaning,
     clean_network_column,
     clean_os_column,
     clean_type_column,
     fit_cleaning_statistics,
     impute_mean_column,
+    save_statistics,
     statistics_table,
 )
 from bidlens.operators.frequency import attach_predictions, collapse_rare, join_frequency
@@ -28,6 +33,7 @@ from bidlens.operators.profiling import (
 )
 from bidlens.operators.splits import keyed_split, random_split
 from bidlens.plans.reports import CARRIER_SQL, HOUR_TEXT_SQL, SIZE_TEXT_SQL, TOKENS_SQL
+from bidlens.session import data_key, fresh_dir
 from bidlens.sources.tables import read_table
 
 IMPRESSIONS = "ad_impressions"
@@ -104,9 +110,20 @@ def impute_mean(spark: SparkSession, data_dir: str, min_count: int = DEFAULT_MIN
         "impid", impute_mean_column("bidfloor", stats.bidfloor_mean).alias("bidfloor"))
 
 
-def cleaning_statistics(spark: SparkSession, data_dir: str, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
-    """The statistics that cleaning fits and scoring reuses, as a table."""
-    return statistics_table(_log(spark, data_dir), min_count)
+def cleaning_statistics(spark: SparkSession, data_dir: str, min_count: int = DEFAULT_MIN_COUNT,
+                        output_dir: str | None = None) -> DataFrame:
+    """Fit the statistics that cleaning needs and scoring reuses, and save them.
+
+    ``<output_dir>/statistics`` holds them in the form a model folder keeps them
+    (``load_statistics`` reads it back); ``<output_dir>/table`` holds the table that
+    is returned.
+    """
+    output_dir = output_dir or fresh_dir(spark, "cleaning_statistics", data_key(data_dir))
+    rows = statistics_table(_log(spark, data_dir), min_count).collect()
+    save_statistics(CleaningStatistics.from_rows(rows, min_count), spark, os.path.join(output_dir, "statistics"))
+    spark.createDataFrame(rows, STATISTICS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        os.path.join(output_dir, "table"))
+    return spark.read.parquet(os.path.join(output_dir, "table"))
 
 
 def stage_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
