@@ -31,6 +31,11 @@ def write_batch(df: DataFrame, output: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(output, batch_id))
 
 
+def with_trigger(writer, every: str | None):
+    """Trigger a stream every ``every`` (such as '1 minute'), or once over what is available."""
+    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to drain its source, re-raising its failure."""
     query.awaitTermination()

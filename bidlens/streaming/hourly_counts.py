@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.functions import window_start_utc
-from bidlens.streaming import file_stream, read_latest_batch, run_to_end, write_batch
+from pyspark.sql.streaming import StreamingQuery
+
+from bidlens.streaming import file_stream, read_latest_batch, run_to_end, with_trigger, write_batch
 
 OUTPUT_SCHEMA = "window_start timestamp, impressions bigint, clicks bigint"
 
@@ -29,12 +31,18 @@ def hourly_click_counts(rows: DataFrame, seconds: int = 3600) -> DataFrame:
         F.sum(F.when(F.col("label"), 1).otherwise(0)).cast("bigint").alias("clicks"))
 
 
+def start(spark: SparkSession, source: str, schema, output: str, checkpoint: str,
+          max_files: int = 1, every: str | None = None) -> StreamingQuery:
+    """Start the stream; with ``every`` it keeps running, otherwise it stops once drained."""
+    counts = hourly_click_counts(file_stream(spark, source, schema, max_files))
+    writer = (counts.writeStream.outputMode("complete")
+              .foreachBatch(lambda df, batch_id: write_batch(df, output, batch_id))
+              .option("checkpointLocation", checkpoint))
+    return with_trigger(writer, every).start()
+
+
 def run(spark: SparkSession, source: str, schema, output: str, checkpoint: str,
         max_files: int = 1) -> DataFrame:
     """Run the stream over the files at ``source`` until drained; return the latest counts."""
-    counts = hourly_click_counts(file_stream(spark, source, schema, max_files))
-    query = (counts.writeStream.outputMode("complete")
-             .foreachBatch(lambda df, batch_id: write_batch(df, output, batch_id))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    run_to_end(query)
+    run_to_end(start(spark, source, schema, output, checkpoint, max_files))
     return read_latest_batch(spark, output, OUTPUT_SCHEMA)

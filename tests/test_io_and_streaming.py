@@ -107,3 +107,19 @@ def test_streaming_hourly_counts(spark, sf0001, scratch):
 
     assert sorted(as_long(got).collect()) == sorted(as_long(expected).collect())
     assert got.agg(F.sum("impressions")).first()[0] == raw.where(F.col("timestamp").isNotNull()).count()
+
+
+def test_continuous_trigger_keeps_running(spark, sf0001, scratch):
+    src = os.path.join(scratch, "src")
+    schema = _split_files(spark, f"{sf0001}/ad_impressions.parquet", src, 2)
+    out = os.path.join(scratch, "o")
+    query = hourly_counts.start(spark, _as_files(src), schema, out, os.path.join(scratch, "c"), every="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    total = spark.read.parquet(out).groupBy("batch_id").agg(F.sum("impressions").alias("n")).orderBy(
+        F.desc("batch_id")).first()["n"]
+    raw = spark.read.parquet(f"{sf0001}/ad_impressions.parquet")
+    assert total == raw.where(F.col("timestamp").isNotNull()).count()
