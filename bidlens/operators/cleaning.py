@@ -89,8 +89,8 @@ def statistics_from_counts(counts: DataFrame, min_count: int) -> DataFrame:
                      F.lit(None).cast("double").alias("mean")))
     # A global aggregate always yields one row, so an empty log still reports count 0, mean 0.0.
     # NaN or infinite floors keep double arithmetic (a NaN makes the mean NaN); otherwise
-    # the exact decimal sum is turned into a double once and divided.
-    exact = F.try_divide(F.sum("x_exact").cast("double"), F.sum("x_n"))
+    # the exact decimal sum is divided in decimal (18 fractional digits) and rounded once.
+    exact = F.try_divide(F.sum("x_exact"), F.sum("x_n").cast("decimal(20,0)")).cast("double")
     plain = F.try_divide(F.sum("x_sum"), F.sum("x_n"))
     priced = counts.where(F.col("feature") == "bidfloor").agg(
         F.coalesce(F.sum("x_n"), F.lit(0)).cast("bigint").alias("count"),
