@@ -19,20 +19,31 @@ def is_blank(c: Column) -> Column:
     return c.rlike(r"^\s*$")
 
 
+def single_json_value(c: Column) -> Column:
+    """True when the text holds exactly one JSON value (``{..}{..}`` does not).
+
+    Wrapping the text in brackets turns it into an array whose top-level elements are
+    counted by tokenising only; anything but one well-formed element gives false.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1, F.lit(False))
+
+
 def parse_payloads(messages: DataFrame, payload: str = "payload",
                    keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
     """Parse one JSON object per message into the declared impression fields.
 
-    Blank payloads give no row. A payload that is not one JSON object gives all-null
-    fields; a field of the wrong JSON type is null while the others are kept. In both
+    Blank payloads give no row. A payload that is not one JSON object (two objects on
+    one line included) gives all-null fields; a field of the wrong JSON type is null while the others are kept. In both
     cases ``corrupt`` holds the payload, otherwise it is null. JSON numbers and booleans
     in text fields keep their JSON text. Parsing is a per-row expression, so it runs in
     parallel on every partition with no shuffle.
     """
     parsed = F.from_json(F.col(payload), _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_j")
-    rows = messages.where(~is_blank(F.col(payload))).select(*keep, F.col(payload).alias("_payload"), parsed)
-    fields = [F.col(f"_j.{name}").alias(name) for name in PAYLOAD_COLUMNS]
-    corrupt = F.when(F.col("_j").isNull(), F.col("_payload")).otherwise(F.col(f"_j.{CORRUPT}"))
+    rows = messages.where(~is_blank(F.col(payload))).select(
+        *keep, F.col(payload).alias("_payload"), single_json_value(F.col(payload)).alias("_one"), parsed)
+    fields = [F.when(F.col("_one"), F.col(f"_j.{name}")).alias(name) for name in PAYLOAD_COLUMNS]
+    corrupt = (F.when(F.col("_j").isNull() | ~F.col("_one"), F.col("_payload"))
+               .otherwise(F.col(f"_j.{CORRUPT}")))
     return rows.select(*keep, *fields, corrupt.alias(CORRUPT))
 
 
@@ -48,5 +59,5 @@ def malformed_messages(messages: DataFrame, payload: str = "payload",
                        keep: tuple[str, ...] = ("msg_offset", "received_at")) -> DataFrame:
     """Messages whose payload is non-blank and not a well-typed JSON object, unchanged."""
     parsed = F.from_json(F.col(payload), _PARSE_SCHEMA, _PARSE_OPTIONS)
-    bad = parsed.isNull() | parsed.getField(CORRUPT).isNotNull()
+    bad = parsed.isNull() | parsed.getField(CORRUPT).isNotNull() | ~single_json_value(F.col(payload))
     return messages.where(~is_blank(F.col(payload)) & bad).select(*keep, payload)

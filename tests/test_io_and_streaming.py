@@ -20,18 +20,20 @@ def test_parse_payloads_marks_bad_lines(spark):
         (1, '{"impid":"b","timestamp":"x","os":"iOS"}'),
         (2, '{"impid":"c", "bid'),
         (3, "null"), (4, "[1, 2]"), (5, "   "), (6, ""), (7, '{"city":"caf\\u00e9"}'),
+        (8, '{"impid":"e"}{"impid":"f"}'), (9, '  {"impid":"g"}  '), (10, '{"impid":"h"} trailing'),
     ]
     df = spark.createDataFrame(payloads, "msg_offset long, payload string")
     rows = {r["msg_offset"]: r for r in parse_payloads(df).collect()}
-    assert sorted(rows) == [0, 1, 2, 3, 4, 7]
+    assert sorted(rows) == [0, 1, 2, 3, 4, 7, 8, 9, 10]
     assert rows[0]["bidfloor"] == 1.0 and rows[0]["type"] == "3" and rows[0]["corrupt"] is None
     assert rows[0]["device"]["w"] == 3
     assert rows[1]["timestamp"] is None and rows[1]["os"] == "iOS" and rows[1]["corrupt"] is not None
-    for k in (2, 3, 4):
-        assert rows[k]["impid"] is None and rows[k]["corrupt"] == payloads[k][1]
+    for k in (2, 3, 4, 8, 10):
+        assert rows[k]["impid"] is None and rows[k]["corrupt"] == dict(payloads)[k]
+    assert rows[9]["impid"] == "g" and rows[9]["corrupt"] is None
     assert rows[7]["city"] == "café"
     bad = {r["msg_offset"] for r in malformed_messages(df.withColumn("received_at", F.current_timestamp())).collect()}
-    assert bad == {1, 2, 3, 4}
+    assert bad == {1, 2, 3, 4, 8, 10}
 
 
 def test_csv_round_trip_keeps_text(spark, scratch):
