@@ -32,14 +32,19 @@ def _value_counts(df: DataFrame) -> DataFrame:
 
 
 def category_drift(spark: SparkSession, data_dir: str, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
-    """Share of each cleaned feature value among training rows and among scoring rows."""
+    """Share of each cleaned feature value among training rows and among scoring rows.
+
+    Both sides are stacked with a side tag and counted in one aggregation, so every
+    (feature, value) present on either side comes out of a single shuffle of partial
+    counts; the per-feature totals (seven rows) are then joined back.
+    """
     train, score = _sides(spark, data_dir, min_count)
-    t = _value_counts(train).withColumnRenamed("n", "n_train")
-    s = _value_counts(score).withColumnRenamed("n", "n_score")
-    both = t.join(s, (t.feature == s.feature) & t.value.eqNullSafe(s.value), "full_outer").select(
-        F.coalesce(t.feature, s.feature).alias("feature"),
-        F.when(t.feature.isNotNull(), t.value).otherwise(s.value).alias("value"),
-        F.coalesce("n_train", F.lit(0)).alias("n_train"), F.coalesce("n_score", F.lit(0)).alias("n_score"))
+    side = [F.lit(0).alias("side")]
+    tagged = stack_columns(train, FEATURES, extra=side).unionByName(
+        stack_columns(score, FEATURES, extra=[F.lit(1).alias("side")]))
+    both = tagged.groupBy("feature", "value").agg(
+        F.sum(F.when(F.col("side") == 0, 1).otherwise(0)).alias("n_train"),
+        F.sum(F.when(F.col("side") == 1, 1).otherwise(0)).alias("n_score"))
     totals = both.groupBy("feature").agg(F.sum("n_train").alias("rows_train"), F.sum("n_score").alias("rows_score"))
     out = both.join(totals, "feature").select(
         "feature", "value",
