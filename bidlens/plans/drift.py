@@ -27,8 +27,14 @@ def _sides(spark: SparkSession, data_dir: str, min_count: int) -> tuple[DataFram
     return train, score
 
 
-def _value_counts(df: DataFrame) -> DataFrame:
-    return stack_columns(df, FEATURES).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
+def _side_counts(spark: SparkSession, data_dir: str, min_count: int) -> DataFrame:
+    """Rows per (feature, value) on each side, from one aggregation over both sides."""
+    train, score = _sides(spark, data_dir, min_count)
+    tagged = stack_columns(train, FEATURES, extra=[F.lit(0).alias("side")]).unionByName(
+        stack_columns(score, FEATURES, extra=[F.lit(1).alias("side")]))
+    return tagged.groupBy("feature", "value").agg(
+        F.sum(F.when(F.col("side") == 0, 1).otherwise(0)).alias("n_train"),
+        F.sum(F.when(F.col("side") == 1, 1).otherwise(0)).alias("n_score"))
 
 
 def category_drift(spark: SparkSession, data_dir: str, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
@@ -38,13 +44,7 @@ def category_drift(spark: SparkSession, data_dir: str, min_count: int = DEFAULT_
     (feature, value) present on either side comes out of a single shuffle of partial
     counts; the per-feature totals (seven rows) are then joined back.
     """
-    train, score = _sides(spark, data_dir, min_count)
-    side = [F.lit(0).alias("side")]
-    tagged = stack_columns(train, FEATURES, extra=side).unionByName(
-        stack_columns(score, FEATURES, extra=[F.lit(1).alias("side")]))
-    both = tagged.groupBy("feature", "value").agg(
-        F.sum(F.when(F.col("side") == 0, 1).otherwise(0)).alias("n_train"),
-        F.sum(F.when(F.col("side") == 1, 1).otherwise(0)).alias("n_score"))
+    both = _side_counts(spark, data_dir, min_count)
     totals = both.groupBy("feature").agg(F.sum("n_train").alias("rows_train"), F.sum("n_score").alias("rows_score"))
     out = both.join(totals, "feature").select(
         "feature", "value",
@@ -54,15 +54,16 @@ def category_drift(spark: SparkSession, data_dir: str, min_count: int = DEFAULT_
 
 
 def unseen_category_rate(spark: SparkSession, data_dir: str, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
-    """Per feature: scoring rows, and those whose value is null or absent from training."""
-    train, score = _sides(spark, data_dir, min_count)
-    seen = (stack_columns(train, FEATURES).where(F.col("value").isNotNull()).select("feature", "value")
-            .distinct().withColumn("seen", F.lit(True)))
-    s = _value_counts(score)
-    joined = s.join(seen, ["feature", "value"], "left")
-    per = joined.groupBy("feature").agg(
-        F.sum("n").cast("bigint").alias("n_rows"),
-        F.sum(F.when(F.col("seen").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("n_unseen"))
+    """Per feature: scoring rows, and those whose value is null or absent from training.
+
+    A (feature, value) group with scoring rows but no training rows is unseen, so the
+    same single aggregation as ``category_drift`` answers it.
+    """
+    both = _side_counts(spark, data_dir, min_count)
+    unseen = F.col("value").isNull() | (F.col("n_train") == 0)
+    per = both.groupBy("feature").agg(
+        F.sum("n_score").cast("bigint").alias("n_rows"),
+        F.sum(F.when(unseen, F.col("n_score")).otherwise(0)).cast("bigint").alias("n_unseen"))
     names = spark.createDataFrame([(f,) for f in FEATURES], "feature string")
     out = names.join(per, "feature", "left").select(
         "feature", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
