@@ -108,9 +108,8 @@ def threshold_counts(df: DataFrame, group: str = "model", score: str = "score",
     cumulative sums over scores >= it, and the group's totals P and N."""
     grouped = df.groupBy(group, score).agg(
         F.sum(_is(label, 1.0)).cast("bigint").alias("tp"), F.sum(_is(label, 0.0)).cast("bigint").alias("fp"))
-    cum = running_totals(grouped, [group], [F.col(score).desc()], ["tp", "fp"])
-    totals = grouped.groupBy(group).agg(F.sum("tp").alias("P"), F.sum("fp").alias("N"))
-    return cum.join(totals, group, "inner")
+    cum = running_totals(grouped, [group], [F.col(score).desc()], ["tp", "fp"], totals="total_")
+    return cum.withColumnRenamed("total_tp", "P").withColumnRenamed("total_fp", "N")
 
 
 def precision_recall_f(curve: DataFrame, score: str = "score") -> DataFrame:
@@ -181,6 +180,5 @@ def approx_area_under_roc(df: DataFrame, group: str = "model", score: str = "sco
     bin_of = F.coalesce(*[F.when(F.col(group) == F.lit(g), F.col(f"{c}_b")) for g, c in names])
     by_bin = binned.select(group, label, bin_of.alias("bin")).groupBy(group, "bin").agg(
         F.sum(_is(label, 1.0)).cast("bigint").alias("tp"), F.sum(_is(label, 0.0)).cast("bigint").alias("fp"))
-    curve = running_totals(by_bin, [group], [F.col("bin").desc()], ["tp", "fp"], num_ranges=1)
-    totals = by_bin.groupBy(group).agg(F.sum("tp").alias("P"), F.sum("fp").alias("N"))
-    return area_under_roc(curve.join(totals, group, "inner"), group)
+    curve = running_totals(by_bin, [group], [F.col("bin").desc()], ["tp", "fp"], num_ranges=1, totals="total_")
+    return area_under_roc(curve.withColumnRenamed("total_tp", "P").withColumnRenamed("total_fp", "N"), group)
