@@ -37,7 +37,9 @@ def test_small_min_count_matches_sql(spark, sf001, job, sql):
     assert_same_rows(got.collect(), expected)
 
 
-def test_frequent_values_bounds(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_frequent_values_bounds(spark, scale):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     n = duckdb.connect().execute(f"SELECT count(*) FROM '{sf001}/ad_impressions.parquet'").fetchone()[0]
     exact = dict(_exact(sf001, "SELECT publisher, count(*) FROM {t} WHERE publisher IS NOT NULL GROUP BY 1"))
     eps = 0.001 * n
@@ -51,7 +53,9 @@ def test_frequent_values_bounds(spark, sf001):
         assert abs(est - exact[p]) <= eps
 
 
-def test_column_mode_bounds(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_column_mode_bounds(spark, scale):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     n = duckdb.connect().execute(f"SELECT count(*) FROM '{sf001}/ad_impressions.parquet'").fetchone()[0]
     got = {r["feature"]: r for r in SK.approx_column_mode(spark, sf001).collect()}
     for f in ["os", "network", "appOrSite", "type"]:
@@ -61,14 +65,18 @@ def test_column_mode_bounds(spark, sf001):
         assert abs(got[f]["n_estimate"] - counts[mode]) <= 0.001 * n
 
 
-def test_distinct_estimates_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_distinct_estimates_within_five_percent(spark, scale):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     got = {r["column"]: r["n_distinct_estimate"] for r in SK.approx_distinct_values(spark, sf001).collect()}
     for c, est in got.items():
         exact = _exact(sf001, f'SELECT count(DISTINCT "{c}") FROM {{t}}')[0][0]
         assert abs(est - exact) <= 0.05 * exact
 
 
-def test_quantile_ranks(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quantile_ranks(spark, scale):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     values = sorted(v for (v,) in _exact(sf001, "SELECT bidfloor FROM {t} WHERE bidfloor IS NOT NULL AND NOT isnan(bidfloor)"))
     n = len(values)
     for r in SK.approx_bidfloor_quantiles(spark, sf001).collect():
@@ -78,7 +86,9 @@ def test_quantile_ranks(spark, sf001):
         assert lo - 0.001 * n <= target <= hi + 0.001 * n
 
 
-def test_approx_roc_close_to_exact(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_roc_close_to_exact(spark, scale):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     exact = {r["model"]: r["area_under_roc"] for r in E.area_under_roc(spark, sf001).collect()}
     for r in E.approx_area_under_roc(spark, sf001).collect():
         assert abs(r["area_under_roc"] - exact[r["model"]]) <= 0.01
