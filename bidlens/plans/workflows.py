@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,22 +16,12 @@ from bidlens.session import data_key, fresh_dir, job_dir
 from bidlens.sources.tables import read_table
 
 
-def model_folder(spark: SparkSession, data_dir: str) -> str:
-    """Where the click model trained on ``data_dir`` is kept."""
+def model_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the click models trained on ``data_dir`` are kept, one folder per training run."""
     return job_dir(spark, "click_model", data_key(data_dir))
 
 
-def train_click_model_table(spark: SparkSession, data_dir: str, min_count: int = DEFAULT_MIN_COUNT,
-                            model_dir: str | None = None) -> DataFrame:
-    """Train the click model from the Parquet impression log; holdout metrics out."""
-    model_dir = model_dir or model_folder(spark, data_dir)
-    metrics = train_from_frame(read_table(spark, data_dir, "ad_impressions"), model_dir, min_count)
-    result = spark.createDataFrame(metrics.collect(), metrics.schema)
-    record_training_source(spark, data_dir, model_dir, min_count)
-    return result
-
-
-SOURCE = "source"
+REGISTRY = "runs"
 
 
 def training_source(spark: SparkSession, data_dir: str, min_count: int) -> str:
@@ -43,30 +35,57 @@ def training_source(spark: SparkSession, data_dir: str, min_count: int) -> str:
     return f"{row['n']}|{row['t']}|{min_count}"
 
 
-def record_training_source(spark: SparkSession, data_dir: str, model_dir: str, min_count: int) -> None:
-    """Store the fingerprint of the log a model was trained on, next to the model."""
-    text = training_source(spark, data_dir, min_count)
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(
-        os.path.join(model_dir, SOURCE))
+def new_model_folder(spark: SparkSession, data_dir: str) -> str:
+    """A fresh folder for one training run (earlier models are never overwritten)."""
+    return os.path.join(model_root(spark, data_dir), uuid.uuid4().hex)
+
+
+def register_model(spark: SparkSession, data_dir: str, model_dir: str, min_count: int) -> None:
+    """Append the run (folder, training-log fingerprint, time) to the model registry."""
+    row = [(model_dir, training_source(spark, data_dir, min_count), time.time())]
+    (spark.createDataFrame(row, "model_dir string, source string, trained_at double").coalesce(1)
+     .write.mode("append").parquet(os.path.join(model_root(spark, data_dir), REGISTRY)))
 
 
-def _recorded_source(spark: SparkSession, model_dir: str) -> str | None:
+def current_model(spark: SparkSession, data_dir: str, min_count: int) -> str | None:
+    """The newest registered model trained on the log as it is now, if any."""
     try:
-        row = spark.read.text(os.path.join(model_dir, SOURCE)).first()
+        runs = spark.read.parquet(os.path.join(model_root(spark, data_dir), REGISTRY))
     except AnalysisException:
         return None
-    return row["value"] if row else None
+    source = training_source(spark, data_dir, min_count)
+    best = runs.where(F.col("source") == source).orderBy(F.desc("trained_at")).limit(1).collect()
+    return best[0]["model_dir"] if best else None
+
+
+def train_click_model_table(spark: SparkSession, data_dir: str, min_count: int = DEFAULT_MIN_COUNT,
+                            model_dir: str | None = None) -> DataFrame:
+    """Train the click model from the Parquet impression log; holdout metrics out.
+
+    Without ``model_dir`` the model goes to a fresh folder that is then registered as
+    the current model of ``data_dir``.
+    """
+    register = model_dir is None
+    model_dir = model_dir or new_model_folder(spark, data_dir)
+    metrics = train_from_frame(read_table(spark, data_dir, "ad_impressions"), model_dir, min_count)
+    result = spark.createDataFrame(metrics.collect(), metrics.schema)
+    if register:
+        register_model(spark, data_dir, model_dir, min_count)
+    return result
 
 
 def ensure_click_model(spark: SparkSession, data_dir: str, min_count: int = DEFAULT_MIN_COUNT) -> str:
     """The folder of a click model trained on the current ``data_dir`` log.
 
-    A model saved earlier is reused when the log it was trained on (row count, newest
-    file, min_count) is unchanged; otherwise the model is trained and saved again.
+    The newest registered model is reused when the log it was trained on (row count,
+    newest file, min_count) is unchanged; otherwise a new model is trained and registered.
     """
-    model_dir = model_folder(spark, data_dir)
-    if _recorded_source(spark, model_dir) != training_source(spark, data_dir, min_count):
-        train_click_model_table(spark, data_dir, min_count, model_dir)
+    found = current_model(spark, data_dir, min_count)
+    if found:
+        return found
+    model_dir = new_model_folder(spark, data_dir)
+    train_click_model_table(spark, data_dir, min_count, model_dir)
+    register_model(spark, data_dir, model_dir, min_count)
     return model_dir
 
 

@@ -121,7 +121,19 @@ def test_continuous_trigger_keeps_running(spark, sf0001, scratch):
         assert query.isActive
     finally:
         query.stop()
-    total = spark.read.parquet(out).groupBy("batch_id").agg(F.sum("impressions").alias("n")).orderBy(
-        F.desc("batch_id")).first()["n"]
+    from bidlens.streaming import read_latest_batch
+
+    total = read_latest_batch(spark, out, hourly_counts.OUTPUT_SCHEMA).agg(F.sum("impressions")).first()[0]
     raw = spark.read.parquet(f"{sf0001}/ad_impressions.parquet")
     assert total == raw.where(F.col("timestamp").isNotNull()).count()
+
+
+def test_replayed_batch_is_written_once(spark, scratch):
+    from bidlens.streaming import read_all_batches, write_batch
+
+    out = os.path.join(scratch, "o")
+    first = spark.createDataFrame([(1,), (2,)], "x int")
+    write_batch(first, out, 0)
+    write_batch(first, out, 0)
+    write_batch(spark.createDataFrame([(3,)], "x int"), out, 1)
+    assert sorted(r["x"] for r in read_all_batches(spark, out, "x int").collect()) == [1, 2, 3]

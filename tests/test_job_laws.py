@@ -126,7 +126,7 @@ def test_holdout_and_tree_laws(spark, sf0001):
 
 
 def test_train_and_score_workflow(spark, sf0001):
-    model_dir = W.model_folder(spark, sf0001)
+    model_dir = W.new_model_folder(spark, sf0001)
     metrics = {r["metric"]: r["value"] for r in W.train_click_model_table(spark, sf0001, 100, model_dir).collect()}
     assert all(0.0 <= v <= 1.0 for v in metrics.values())
     assert metrics["weighted_recall"] == pytest.approx(metrics["accuracy"])
