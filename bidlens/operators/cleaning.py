@@ -164,9 +164,14 @@ def fit_cleaning_statistics(df: DataFrame, min_count: int = DEFAULT_MIN_COUNT) -
     return CleaningStatistics.from_rows(rows, min_count)
 
 
-def save_statistics(stats: CleaningStatistics, spark: SparkSession, path: str) -> None:
-    """Store the statistics as a one-row JSON text file below ``path`` (overwriting)."""
-    spark.createDataFrame([(stats.to_json(),)], "value string").coalesce(1).write.mode("overwrite").text(path)
+def save_statistics(stats: CleaningStatistics, spark: SparkSession, path: str, overwrite: bool = False) -> None:
+    """Store the statistics as a one-row JSON text file below ``path``.
+
+    ``overwrite`` replaces an existing folder (for folders made in this run); otherwise an
+    existing ``path`` is an error.
+    """
+    mode = "overwrite" if overwrite else "errorifexists"
+    spark.createDataFrame([(stats.to_json(),)], "value string").coalesce(1).write.mode(mode).text(path)
 
 
 def load_statistics(spark: SparkSession, path: str) -> CleaningStatistics:

@@ -118,11 +118,13 @@ def cleaning_statistics(spark: SparkSession, data_dir: str, min_count: int = DEF
     (``load_statistics`` reads it back); ``<output_dir>/table`` holds the table that
     is returned.
     """
+    fresh = output_dir is None
     output_dir = output_dir or fresh_dir(spark, "cleaning_statistics", data_key(data_dir))
     rows = statistics_table(_log(spark, data_dir), min_count).collect()
-    save_statistics(CleaningStatistics.from_rows(rows, min_count), spark, os.path.join(output_dir, "statistics"))
-    spark.createDataFrame(rows, STATISTICS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(output_dir, "table"))
+    save_statistics(CleaningStatistics.from_rows(rows, min_count), spark, os.path.join(output_dir, "statistics"),
+                    overwrite=fresh)
+    spark.createDataFrame(rows, STATISTICS_SCHEMA).coalesce(1).write.mode(
+        "overwrite" if fresh else "errorifexists").parquet(os.path.join(output_dir, "table"))
     return spark.read.parquet(os.path.join(output_dir, "table"))
 
 

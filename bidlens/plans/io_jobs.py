@@ -24,7 +24,7 @@ def malformed_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Requests whose payload is not one well-typed JSON object, written to a quarantine table."""
     bad = malformed_messages(read_table(spark, data_dir, REQUESTS))
     path = output_dir or fresh_dir(spark, "quarantine", data_key(data_dir))
-    bad.write.mode("overwrite").parquet(path)
+    bad.write.mode("overwrite" if output_dir is None else "errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -33,5 +33,5 @@ def impressions_to_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
     raw = read_table(spark, data_dir, "ad_impressions")
     out = raw.select(*[size_text("size").alias("size") if c == "size" else F.col(c) for c in IMPRESSION_COLUMNS])
     path = output_dir or fresh_dir(spark, "impressions_csv", data_key(data_dir))
-    write_csv(out, path)
+    write_csv(out, path, overwrite=output_dir is None)
     return read_csv_as_text(spark, path, IMPRESSION_COLUMNS)

@@ -43,12 +43,15 @@ SCORED_SCHEMA = (
     "publisher string, media string, exchange string, city string, id bigint, device string")
 
 
-def train_from_frame(raw: DataFrame, model_dir: str, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
+def train_from_frame(raw: DataFrame, model_dir: str, min_count: int = DEFAULT_MIN_COUNT,
+                     overwrite: bool = False) -> DataFrame:
     """Train the click model from raw labelled impressions and save it to ``model_dir``.
 
     Splits rows by impression-id hash, fits cleaning statistics on the training part,
     cleans both parts with them, fits the main model, saves pipeline, statistics and
-    stage row counts, and returns the holdout metrics (metric, value).
+    stage row counts, and returns the holdout metrics (metric, value). ``overwrite``
+    replaces the saved parts (for a folder made in this run); otherwise existing parts
+    are an error.
     """
     spark = raw.sparkSession
     rows = keyed_split(raw, "impid")
@@ -58,9 +61,11 @@ def train_from_frame(raw: DataFrame, model_dir: str, min_count: int = DEFAULT_MI
     train = MO.training_frame(apply_cleaning(train_raw, stats, keep=("impid",), with_flags=False))
     test = MO.scoring_frame(apply_cleaning(test_raw, stats, keep=("impid",), with_flags=False))
     model = MO.fit(MO.logistic_onehot(), train)
-    model.write().overwrite().save(os.path.join(model_dir, MODEL))
-    save_statistics(stats, spark, os.path.join(model_dir, STATISTICS))
-    stage_counts(raw.select("os")).write.mode("overwrite").parquet(os.path.join(model_dir, STAGE_COUNTS))
+    writer = model.write().overwrite() if overwrite else model.write()
+    writer.save(os.path.join(model_dir, MODEL))
+    save_statistics(stats, spark, os.path.join(model_dir, STATISTICS), overwrite)
+    stage_counts(raw.select("os")).write.mode("overwrite" if overwrite else "errorifexists").parquet(
+        os.path.join(model_dir, STAGE_COUNTS))
 
     scored = model.transform(test).select(F.lit("LR").alias("model"), F.col("label").cast("double").alias("label"),
                                           "prediction")
@@ -75,10 +80,10 @@ def train_from_frame(raw: DataFrame, model_dir: str, min_count: int = DEFAULT_MI
 
 
 def train_click_model(spark: SparkSession, impressions_json: str, model_dir: str,
-                      min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
+                      min_count: int = DEFAULT_MIN_COUNT, overwrite: bool = False) -> DataFrame:
     """Train from JSON Lines impressions read with the declared schema."""
     raw = read_impressions_json(spark, impressions_json).drop("corrupt")
-    return train_from_frame(raw, model_dir, min_count)
+    return train_from_frame(raw, model_dir, min_count, overwrite)
 
 
 def load_click_model(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, CleaningStatistics]:
@@ -113,17 +118,20 @@ def score_parsed(parsed: DataFrame, model: PipelineModel, stats: CleaningStatist
     return out.select(prediction_to_bool("prediction").alias("label"), *cols)
 
 
-def score_messages(spark: SparkSession, messages: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
+def score_messages(spark: SparkSession, messages: DataFrame, model_dir: str, output_dir: str,
+                   overwrite: bool = False) -> DataFrame:
     """Score request messages (msg_offset, payload) and write them as a CSV folder.
 
     Malformed payloads are written to ``<output_dir>/quarantine``; scored rows to
     ``<output_dir>/scored``. Returns the scored rows read back from the CSV folder.
+    ``overwrite`` replaces earlier output (for a folder made in this run).
     """
     model, stats = load_click_model(spark, model_dir)
     parsed = parse_payloads(messages.select("msg_offset", "payload"))
     scored = score_parsed(parsed, model, stats)
     scored_path = os.path.join(output_dir, "scored")
-    write_csv(scored, scored_path)
+    write_csv(scored, scored_path, overwrite=overwrite)
     if "received_at" in messages.columns:
-        malformed_messages(messages).write.mode("overwrite").parquet(os.path.join(output_dir, "quarantine"))
+        malformed_messages(messages).write.mode("overwrite" if overwrite else "errorifexists").parquet(
+            os.path.join(output_dir, "quarantine"))
     return read_csv(spark, scored_path, SCORED_SCHEMA)

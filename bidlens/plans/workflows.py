@@ -65,11 +65,12 @@ def train_click_model_table(spark: SparkSession, data_dir: str, min_count: int =
     Without ``model_dir`` the model goes to a fresh folder that is then registered as
     the current model of ``data_dir``.
     """
-    register = model_dir is None
+    made_here = model_dir is None
     model_dir = model_dir or new_model_folder(spark, data_dir)
-    metrics = train_from_frame(read_table(spark, data_dir, "ad_impressions"), model_dir, min_count)
+    metrics = train_from_frame(read_table(spark, data_dir, "ad_impressions"), model_dir, min_count,
+                               overwrite=made_here)
     result = spark.createDataFrame(metrics.collect(), metrics.schema)
-    if register:
+    if made_here:
         register_model(spark, data_dir, model_dir, min_count)
     return result
 
@@ -83,8 +84,12 @@ def ensure_click_model(spark: SparkSession, data_dir: str, min_count: int = DEFA
     found = current_model(spark, data_dir, min_count)
     if found:
         return found
+    return _train_and_register(spark, data_dir, min_count)
+
+
+def _train_and_register(spark: SparkSession, data_dir: str, min_count: int) -> str:
     model_dir = new_model_folder(spark, data_dir)
-    train_click_model_table(spark, data_dir, min_count, model_dir)
+    train_from_frame(read_table(spark, data_dir, "ad_impressions"), model_dir, min_count, overwrite=True)
     register_model(spark, data_dir, model_dir, min_count)
     return model_dir
 
@@ -93,5 +98,7 @@ def score_impressions(spark: SparkSession, data_dir: str, model_dir: str | None
                       output_dir: str | None = None) -> DataFrame:
     """Score the request messages with the saved click model and write a CSV folder."""
     model_dir = model_dir or ensure_click_model(spark, data_dir)
+    fresh = output_dir is None
     output_dir = output_dir or fresh_dir(spark, "score_impressions", data_key(data_dir))
-    return score_messages(spark, read_table(spark, data_dir, "score_requests"), model_dir, output_dir)
+    return score_messages(spark, read_table(spark, data_dir, "score_requests"), model_dir, output_dir,
+                          overwrite=fresh)

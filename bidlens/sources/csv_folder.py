@@ -30,12 +30,16 @@ def _flat(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, num_files: int | None = None) -> None:
-    """Write ``df`` as a CSV folder with a header row, replacing what is at ``path``."""
+def write_csv(df: DataFrame, path: str, num_files: int | None = None, overwrite: bool = False) -> None:
+    """Write ``df`` as a CSV folder with a header row.
+
+    ``overwrite`` replaces what is at ``path``; it is meant for folders the caller has
+    just created for this run. Otherwise an existing ``path`` is an error, never deleted.
+    """
     out = _flat(df)
     if num_files:
         out = out.coalesce(num_files)
-    out.write.mode("overwrite").options(**_COMMON).csv(path)
+    out.write.mode("overwrite" if overwrite else "errorifexists").options(**_COMMON).csv(path)
 
 
 def read_csv_as_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
