@@ -142,3 +142,14 @@ def test_train_and_score_workflow(spark, sf0001):
             assert alone[0]["size"] == batch[m["msg_offset"]]["size"]
     streamed = ST.stream_score_requests(spark, sf0001, model_dir=model_dir)
     assert_same_rows(streamed.collect(), [tuple(r) for r in batch.values()])
+
+
+def test_main_model_beats_chance_on_held_out_rows(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    test_rows = (MD.keyed_split(MD._cleaned(spark, data_dir, 100000), "impid").where(F.col("split") == "test")
+                 .select("impid", F.col("label").cast("double").alias("label")).dropDuplicates(["impid"]))
+    preds = MD.logistic_onehot(spark, data_dir).join(test_rows, "impid")
+    scored = preds.select(F.lit("LR").alias("model"), F.col("probability").alias("score"), "label")
+    from bidlens.operators.metrics import area_under_roc, threshold_counts
+
+    assert area_under_roc(threshold_counts(scored)).first()["area_under_roc"] > 0.6
