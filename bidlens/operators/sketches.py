@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 from bidlens.operators.profiling import stack_columns
 
 
-def misra_gries(df: DataFrame, keys: Sequence[str], value: str, error: float) -> DataFrame:
+def misra_gries(df: DataFrame, keys: Sequence[str], value: str, error: float,
+                totals: bool = False) -> DataFrame:
     """Estimated row counts per (keys, value) for frequent values, null values skipped.
 
     Output: keys, value, n_estimate with ``c - error * N <= n_estimate <= c`` for every
-    value listed, and every value with ``c > error * N`` listed.
+    value listed, and every value with ``c > error * N`` listed. With ``totals``, one
+    more row per key group has a null value and the group's exact row count, taken in
+    the same pass.
     """
     k = max(1, math.ceil(1.0 / error))
     cols = [*keys, value]
@@ -41,9 +44,11 @@ def misra_gries(df: DataFrame, keys: Sequence[str], value: str, error: float) ->
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summaries: dict[tuple, pd.Series] = {}
+        sizes: dict[tuple, int] = {}
         for pdf in batches:
             for group, part in pdf.groupby(list(keys), sort=False, dropna=False) if keys else [((), pdf)]:
                 group = group if isinstance(group, tuple) else (group,)
+                sizes[group] = sizes.get(group, 0) + len(part)
                 counts = part[value].value_counts()
                 prev = summaries.get(group)
                 merged = counts if prev is None else prev.add(counts, fill_value=0)
@@ -51,6 +56,8 @@ def misra_gries(df: DataFrame, keys: Sequence[str], value: str, error: float) ->
         for group, counts in summaries.items():
             counts = reduce(counts)
             out = pd.DataFrame({value: counts.index.astype(object), "n": counts.values.astype("int64")})
+            if totals:
+                out = pd.concat([out, pd.DataFrame({value: [None], "n": [sizes[group]]})], ignore_index=True)
             for name, g in zip(keys, group):
                 out.insert(0, name, g)
             yield out[[*keys, value, "n"]]
@@ -65,9 +72,12 @@ def hot_keys_sketch(df: DataFrame, key: str, share: float = 0.001) -> DataFrame:
     shuffling every key: a Misra-Gries summary with error ``share / 2`` lists every key
     above the share, and at most ``2 / share`` keys pass the cut."""
     error = share / 2
-    total = df.where(F.col(key).isNotNull()).count()
-    est = misra_gries(df, [], key, error)
-    return est.where(F.col("n_estimate") > F.lit(error * total)).select(key)
+    # One pass gives the summary and the row count; the merged summary is small and
+    # is checkpointed so that both uses read it instead of repeating the pass.
+    est = misra_gries(df, [], key, error, totals=True).checkpoint(eager=True)
+    total = est.where(F.col(key).isNull()).first()
+    total = total["n_estimate"] if total else 0
+    return est.where(F.col(key).isNotNull() & (F.col("n_estimate") > F.lit(error * total))).select(key)
 
 
 def frequent_values(df: DataFrame, column: str, min_count: int, error: float = 0.001) -> DataFrame:
