@@ -241,7 +241,7 @@ def apply_cleaning(df: DataFrame, stats: CleaningStatistics, tz: str = "UTC",
     if not with_flags:
         return base
     # Tokens are computed once in the projection above; flags only test membership.
-    return base.select("*", *interest_flags("interests"))
+    return multi_hot(base, "interests")
 
 
 def clean_impressions(df: DataFrame, min_count: int = DEFAULT_MIN_COUNT, tz: str = "UTC",
