@@ -87,8 +87,9 @@ def string_index_table(cleaned: DataFrame, columns=FEATURES) -> DataFrame:
     """
     counts = (stack_columns(cleaned, columns).groupBy("feature", "value")
               .agg(F.count(F.lit(1)).alias("n_rows")))
-    # Values may carry the indexer prefix (see ``as_text``); report them without it.
-    counts = counts.withColumn("value", F.regexp_replace("value", "^" + CATEGORY_PREFIX, ""))
+    # Values may carry the indexer prefix (see ``as_text``); report them without it. The
+    # distinct-value counts feed two uses; checkpointing them keeps the log to one scan.
+    counts = counts.withColumn("value", F.regexp_replace("value", "^" + CATEGORY_PREFIX, "")).checkpoint(eager=True)
     values = counts.where(F.col("value").isNotNull()).withColumn("one", F.lit(1))
     ranked = running_totals(values, ["feature"], [F.col("n_rows").desc(), F.col("value").asc()], ["one"])
     indexed = ranked.select("feature", "value", (F.col("cum_one") - 1).cast("double").alias("index"), "n_rows")
