@@ -175,6 +175,7 @@ def save_statistics(stats: CleaningStatistics, spark: SparkSession, path: str, o
 
 
 def load_statistics(spark: SparkSession, path: str) -> CleaningStatistics:
+    """Read statistics stored by ``save_statistics``."""
     return CleaningStatistics.from_json(spark.read.text(path).first()["value"])
 
 

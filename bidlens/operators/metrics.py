@@ -64,11 +64,13 @@ def _class_terms(counts: DataFrame) -> DataFrame:
 
 
 def accuracy(counts: DataFrame, group: str = "model") -> DataFrame:
+    """Per group: (tn + tp) / rows."""
     total = F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")
     return counts.select(group, _safe_div(F.col("tn") + F.col("tp"), total).alias("accuracy"))
 
 
 def recall_by_label(counts: DataFrame, group: str = "model") -> DataFrame:
+    """Per group and present class: the share of that class's rows predicted as it."""
     return _class_terms(counts).select(group, "label", F.col("r_c").alias("recall"))
 
 

@@ -87,6 +87,7 @@ def train_click_model(spark: SparkSession, impressions_json: str, model_dir: str
 
 
 def load_click_model(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, CleaningStatistics]:
+    """The fitted pipeline and the cleaning statistics saved in ``model_dir``."""
     return (PipelineModel.load(os.path.join(model_dir, MODEL)),
             load_statistics(spark, os.path.join(model_dir, STATISTICS)))
 
