@@ -5,9 +5,10 @@ by what linked sets must have in common:
 
 * light sets, with few shingles: a linked set misses at most (1 - t) |A| shingles of A, so the sets
   that are left when that many are taken out of A are enumerated, and linked sets share one of them;
-* heavy sets: shingles are put in the order of their hashes, and each run of ``RUN`` neighbours among the
-  first ``LISTS`` places has an inverted list. Up to about 120 shingles linked sets always share a run; for
-  larger ones at the very threshold the chance that hashes hide it is under 1e-10, and less above it.
+* heavy sets: shingles are put in the order of their hashes, and each run of a few neighbours (four at 85
+  percent) among the first ``LISTS`` places has an inverted list. Up to about 120 shingles linked sets always
+  share a run; for larger ones at the very threshold the chance that hashes hide it is some 1e-10, and
+  less above it.
 
 A set is light while enumerating it makes no more keys than its inverted lists would. Equal sets count
 once. Documents on a common list form a family; only families' texts are read again, and each family is
@@ -30,11 +31,15 @@ from bidlens.llm.graph import connected_components
 from bidlens.llm.storage import join_numbers, stored
 from bidlens.llm.words import byte_slices, mix, window_hashes, words_of
 
-RUN = 4
 LISTS = 80
 BLOCK = 3_000_000
 
 
+def run_length(percent: int) -> int:
+    """Neighbours in a run: as many as linked sets surely share somewhere."""
+    return max(1, percent // (100 - percent) - 1)
+
+
 def light_limit(percent: int) -> int:
     """Shingles up to which a set is enumerated: while that makes no more keys than LISTS."""
     n = 1
@@ -61,15 +66,16 @@ def list_keys(s: np.ndarray, percent: int, limit: int) -> np.ndarray:
     """The lists on which a set of shingles stands."""
     keys = []
     if len(s) <= limit:
-        spread, total = mix(s), mix(s).sum(dtype=np.uint64)
+        spread, total = mix(s), mix(s).sum(dtype=np.uint64, keepdims=True)
         for gone in range((100 - percent) * len(s) // 100 + 1):
             if gone == 1:
                 keys.append(total - spread)
             else:
-                keys.append(np.array([total - spread[list(c)].sum(dtype=np.uint64)
-                                      for c in combinations(range(len(s)), gone)], np.uint64))
+                out = [spread[list(c)].sum(dtype=np.uint64) for c in combinations(range(len(s)), gone)]
+                keys.append(total - np.array(out, np.uint64))
     if 100 * len(s) >= percent * (limit + 1):  # may link with a heavy set
-        keys.append(window_hashes(s[: LISTS + RUN - 1], RUN))
+        run = run_length(percent)
+        keys.append(window_hashes(s[: LISTS + run - 1], run))
     return np.unique(np.concatenate(keys))
 
 
