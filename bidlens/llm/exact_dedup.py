@@ -15,11 +15,13 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidlens.llm.storage import join_numbers
 from bidlens.session import fresh_dir
 
 _ROCKS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # else every partition takes 4 MB ahead
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
 }
@@ -86,9 +88,9 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def _different(rows: DataFrame, copies: DataFrame, digest: Column) -> DataFrame | None:
     """All rows of digests under which texts differ, or None: usually there are none."""
-    hits = copies.where("copies > 1")
+    hits = copies.where("copies > 1").select("digest", "keep_id").checkpoint()
     texts = rows.withColumn("locator", F.input_file_name()).withColumn("digest", digest)
-    shared = texts.join(hits.select("digest", "keep_id"), "digest")
+    shared = join_numbers(texts, hits, ["digest"])
     kept = shared.where(F.col("id").eqNullSafe(F.col("keep_id"))).groupBy("digest").agg(F.first("text").alias("kept_text"))
     wrong = shared.join(kept, "digest").where("text != kept_text").select("digest").distinct().checkpoint()
     return None if wrong.isEmpty() else texts.join(wrong, "digest")
