@@ -148,7 +148,7 @@ def window_starts(words: Words, size: int) -> np.ndarray:
     return np.flatnonzero(left >= size)
 
 
-def byte_slices(column: pa.Array, most: int = 16 << 20):
+def byte_slices(column: pa.Array, most: int = 4 << 20):
     """Row ranges (start, count) of a text column with about ``most`` bytes each, one row at least."""
     _, rows = column_bytes(column)
     at = 0
