@@ -73,7 +73,8 @@ def window_start_utc(c, seconds: int = 3600) -> Column:
     """Start of the aligned UTC window of ``seconds`` that contains an epoch-seconds value."""
     c = _col(c)
     start = c - F.pmod(c, F.lit(seconds))
-    return F.timestamp_seconds(start)
+    # A timestamp holds 64-bit microseconds; a time beyond them has no window.
+    return F.when(F.abs(start) < F.lit(9_000_000_000_000), F.timestamp_seconds(start))
 
 
 def interest_tokens(c) -> Column:

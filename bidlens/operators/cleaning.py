@@ -43,11 +43,15 @@ STATISTICS_SCHEMA = T.StructType([
 
 # Decimal type for exact sums of floor prices (20 integer and 18 fractional digits).
 EXACT_SUM_TYPE = "decimal(38,18)"
+# Prices from here on, like NaN and infinity, make the mean a plain double one.
+EXACT_BELOW = 1e15
+
+STATISTIC_FEATURES = ("os", "network", "type", "bidfloor")
 
 CLEANED_FEATURES = ["os", "network", "appOrSite", "timestamp", "bidfloor", "size", "interests", "label", "type"]
 
 
-def feature_counts(df: DataFrame) -> DataFrame:
+def feature_counts(df: DataFrame, features: tuple[str, ...] = STATISTIC_FEATURES) -> DataFrame:
     """Row counts per (feature, value) of normalised os, raw network and raw type, plus
     one 'bidfloor' row holding the count and sum of non-null floors.
 
@@ -55,23 +59,24 @@ def feature_counts(df: DataFrame) -> DataFrame:
     so a value held by a third of the rows still ships one partial count per task.
     Finite floors are also summed as decimals: that sum is exact in any order, so the
     mean (which becomes a category value once imputed) does not depend on partitioning
-    or on stream batch boundaries.
+    or on stream batch boundaries. Only the columns of ``features`` are read.
     """
     def entry(name: str, value: Column, x: Column) -> Column:
         return F.struct(F.lit(name).alias("feature"), value.cast("string").alias("value"), x.alias("x"))
 
     no_x = F.lit(None).cast("double")
-    exploded = df.select(F.inline(F.array(
-        entry("os", normalise_os("os"), no_x),
-        entry("network", F.col("network"), no_x),
-        entry("type", F.col("type"), no_x),
-        entry("bidfloor", F.lit(None), F.col("bidfloor").cast("double")),
-    )))
+    entries = {
+        "os": lambda: entry("os", normalise_os("os"), no_x),
+        "network": lambda: entry("network", F.col("network"), no_x),
+        "type": lambda: entry("type", F.col("type"), no_x),
+        "bidfloor": lambda: entry("bidfloor", F.lit(None), F.col("bidfloor").cast("double")),
+    }
+    exploded = df.select(F.inline(F.array(*[entries[name]() for name in features])))
     x = F.col("x")
-    finite = ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+    finite = ~F.isnan(x) & (F.abs(x) < F.lit(EXACT_BELOW))
     return exploded.groupBy("feature", "value").agg(
         F.count(F.lit(1)).alias("n"), F.sum(x).alias("x_sum"), F.count(x).alias("x_n"),
-        F.sum(F.when(finite, x.cast(EXACT_SUM_TYPE))).alias("x_exact"),
+        F.try_sum(F.when(finite, x.try_cast(EXACT_SUM_TYPE))).alias("x_exact"),
         F.sum(F.when(x.isNotNull() & ~finite, 1).otherwise(0)).alias("x_odd"))
 
 
@@ -88,26 +93,28 @@ def statistics_from_counts(counts: DataFrame, min_count: int) -> DataFrame:
                      F.col("best.value").alias("value"), (-F.col("best.neg_n")).alias("count"),
                      F.lit(None).cast("double").alias("mean")))
     # A global aggregate always yields one row, so an empty log still reports count 0, mean 0.0.
-    # NaN or infinite floors keep double arithmetic (a NaN makes the mean NaN); otherwise
-    # the exact decimal sum is divided in decimal (18 fractional digits) and rounded once.
-    exact = F.try_divide(F.sum("x_exact"), F.sum("x_n").cast("decimal(20,0)")).cast("double")
+    # NaN, infinite and absurdly large floors, and a sum beyond the decimal range, keep double
+    # arithmetic (a NaN makes the mean NaN); otherwise the exact decimal sum is divided in
+    # decimal (18 fractional digits) and rounded once.
+    exact = F.try_divide(F.try_sum("x_exact"), F.sum("x_n").cast("decimal(20,0)")).cast("double")
     plain = F.try_divide(F.sum("x_sum"), F.sum("x_n"))
     priced = counts.where(F.col("feature") == "bidfloor").agg(
         F.coalesce(F.sum("x_n"), F.lit(0)).cast("bigint").alias("count"),
-        F.coalesce(F.when(F.sum("x_odd") > 0, plain).otherwise(exact), F.lit(0.0)).alias("mean"))
+        F.coalesce(F.when(F.sum("x_odd") > 0, plain).otherwise(exact), plain, F.lit(0.0)).alias("mean"))
     mean = priced.select(F.lit("bidfloor_mean").alias("statistic"), F.lit(None).cast("string").alias("value"),
                          "count", "mean")
     return os_kept.unionByName(modes).unionByName(mean)
 
 
-def statistics_table(df: DataFrame, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
+def statistics_table(df: DataFrame, min_count: int = DEFAULT_MIN_COUNT,
+                     features: tuple[str, ...] = STATISTIC_FEATURES) -> DataFrame:
     """The cleaning statistics of a raw impression log, as a table.
 
     Rows: 'os_kept' per kept os value with its count; 'network_mode' and 'type_mode'
     (absent when the column has no non-null value); 'bidfloor_mean' with the count of
     non-null floors and their mean (0.0 when there are none).
     """
-    counts = feature_counts(df.where(F.col("os").isNotNull()))
+    counts = feature_counts(df.where(F.col("os").isNotNull()), features)
     return statistics_from_counts(counts, min_count)
 
 
@@ -158,9 +165,10 @@ class CleaningStatistics:
         return cls(**json.loads(text))
 
 
-def fit_cleaning_statistics(df: DataFrame, min_count: int = DEFAULT_MIN_COUNT) -> CleaningStatistics:
-    """Fit the statistics in one job and return them to the driver (bounded size)."""
-    rows = statistics_table(df, min_count).collect()
+def fit_cleaning_statistics(df: DataFrame, min_count: int = DEFAULT_MIN_COUNT,
+                            features: tuple[str, ...] = STATISTIC_FEATURES) -> CleaningStatistics:
+    """Fit the statistics of ``features`` in one job and return them to the driver (bounded size)."""
+    rows = statistics_table(df, min_count, features).collect()
     return CleaningStatistics.from_rows(rows, min_count)
 
 

@@ -9,10 +9,12 @@ never have to be materialised for training.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import (
     CountVectorizerModel,
     OneHotEncoder,
     StringIndexer,
+    StringIndexerModel,
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
@@ -52,6 +54,19 @@ def string_indexer(columns=FEATURES, handle_invalid: str = "keep") -> StringInde
                          handleInvalid=handle_invalid, stringOrderType="frequencyDesc")
 
 
+def fit_string_indexer(df: DataFrame, columns=FEATURES, handle_invalid: str = "keep") -> PipelineModel:
+    """What ``string_indexer`` fits, one stage for each column, from one distributed count and sort.
+
+    Only the label lists reach the driver: the distinct values of each column, which the model holds.
+    """
+    counts = stack_columns(df, columns).where(F.col("value").isNotNull()).groupBy("feature", "value").count()
+    ordered = counts.orderBy("feature", F.desc("count"), "value").select("feature", "value").toArrow()
+    labels = {c: [] for c in columns}
+    for feature, value in zip(ordered["feature"].to_pylist(), ordered["value"].to_pylist()):
+        labels[feature].append(value)
+    return PipelineModel(stages=[StringIndexerModel.from_labels(labels[c], c, c + INDEX_SUFFIX, handle_invalid) for c in columns])
+
+
 def one_hot_encoder(columns=FEATURES) -> OneHotEncoder:
     """Index to indicator vector of width n + 1; the last slot holds null and unseen values."""
     return OneHotEncoder(inputCols=[c + INDEX_SUFFIX for c in columns],

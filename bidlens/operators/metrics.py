@@ -124,7 +124,8 @@ def precision_recall_f(curve: DataFrame, score: str = "score") -> DataFrame:
 
 def _roc_piece() -> Column:
     # (x - x_prev) * (y + y_prev) / 2 with x = cum_fp / N and y = cum_tp / P.
-    return F.try_divide(F.col("fp") * (2 * F.col("cum_tp") - F.col("tp")), 2 * F.col("N") * F.col("P"))
+    # In double: products of counts leave the range of a bigint at some billions of scores.
+    return F.try_divide(F.col("fp") * (2.0 * F.col("cum_tp") - F.col("tp")), 2.0 * F.col("N") * F.col("P"))
 
 
 def _pr_piece() -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes
-from pyspark.ml.feature import PCA, StandardScaler, VectorIndexer
+from pyspark.ml.feature import PCA, StandardScaler, StringIndexer, VectorIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from bidlens.lookups import (
 )
 from bidlens.operators.features import (
     category_text,
+    fit_string_indexer,
     index_assembler,
     interest_vectorizer,
     one_hot_encoder,
@@ -98,7 +99,9 @@ def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
     cache block is recomputed from its lineage.
     """
     stages = pipeline.getStages()
-    features = Pipeline(stages=stages[:-1]).fit(train)
+    fitted = [fit_string_indexer(train, s.getInputCols(), s.getHandleInvalid()) if isinstance(s, StringIndexer) else s
+              for s in stages[:-1]]
+    features = Pipeline(stages=fitted).fit(train)
     estimator = stages[-1]
     cols = [estimator.getFeaturesCol(), estimator.getLabelCol()]
     if estimator.hasParam("weightCol") and estimator.isDefined("weightCol") and estimator.getOrDefault("weightCol"):

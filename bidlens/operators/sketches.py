@@ -1,89 +1,51 @@
 """Bounded-memory summaries: heavy hitters, distinct counts and quantiles.
 
-Heavy hitters use the Misra-Gries summary: each task keeps at most ``k`` counters
-while streaming its rows (pandas over Arrow batches), the per-task summaries are
-merged by a ``groupBy`` sum, and every estimate undercounts by at most
-``rows / (k + 1)``. With ``k = ceil(1 / e)`` that is below ``e * rows``. The memory
-of a task is O(k + batch) whatever the number of distinct values, and a value held by
-a third of the rows costs one counter per task.
+Heavy hitters come from Spark's frequent-items sketch: each task keeps a fixed number of
+counters, and the sketches are merged. The memory of a task doesn't depend on the number of
+distinct values, and a value held by a third of the rows costs one counter per task.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.operators.profiling import stack_columns
 
 
-def misra_gries(df: DataFrame, keys: Sequence[str], value: str, error: float,
-                totals: bool = False) -> DataFrame:
-    """Estimated row counts per (keys, value) for frequent values, null values skipped.
+def _top_k(column: str, error: float) -> Column:
+    """A sketch of the column's non-null values as text: an array of (item, count), most frequent first.
 
-    Output: keys, value, n_estimate with ``c - error * N <= n_estimate <= c`` for every
-    value listed, and every value with ``c > error * N`` listed. With ``totals``, one
-    more row per key group has a null value and the group's exact row count, taken in
-    the same pass.
+    A sketch that tracks m items errs by at most 3.5 / m of the rows, so 4 / error items are enough.
     """
-    k = max(1, math.ceil(1.0 / error))
-    cols = [*keys, value]
-    rows = df.select(*cols).where(F.col(value).isNotNull())
-
-    # The task function and its helper are nested so that they travel to the executors
-    # by value: the tasks need pandas, not this package.
-    def reduce(counts: pd.Series) -> pd.Series:
-        """Misra-Gries step: subtract the (k+1)-th largest count, keep what stays positive."""
-        if len(counts) <= k:
-            return counts
-        cut = counts.nlargest(k + 1).iloc[-1]
-        return counts[counts > cut] - cut
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summaries: dict[tuple, pd.Series] = {}
-        sizes: dict[tuple, int] = {}
-        for pdf in batches:
-            for group, part in pdf.groupby(list(keys), sort=False, dropna=False) if keys else [((), pdf)]:
-                group = group if isinstance(group, tuple) else (group,)
-                sizes[group] = sizes.get(group, 0) + len(part)
-                counts = part[value].value_counts()
-                prev = summaries.get(group)
-                merged = counts if prev is None else prev.add(counts, fill_value=0)
-                summaries[group] = reduce(merged) if len(merged) > 2 * k else merged
-        for group, counts in summaries.items():
-            counts = reduce(counts)
-            out = pd.DataFrame({value: counts.index.astype(object), "n": counts.values.astype("int64")})
-            if totals:
-                out = pd.concat([out, pd.DataFrame({value: [None], "n": [sizes[group]]})], ignore_index=True)
-            for name, g in zip(keys, group):
-                out.insert(0, name, g)
-            yield out[[*keys, value, "n"]]
-
-    schema = ", ".join(f"`{c}` string" for c in cols) + ", n long"
-    partial = rows.select(*[F.col(c).cast("string").alias(c) for c in cols]).mapInPandas(summarise, schema)
-    return partial.groupBy(*keys, value).agg(F.sum("n").cast("bigint").alias("n_estimate"))
+    k = min(1_000_000, math.ceil(4 / error))
+    return F.expr(f"approx_top_k(cast(`{column}` as string), {k}, {k}) filter (where `{column}` is not null)")
+
+
+def frequent_items(df: DataFrame, column: str, error: float) -> DataFrame:
+    """Estimated row counts of frequent values: column and n_estimate.
+
+    Every value in more than ``error`` of the rows is listed, and estimates are within that share.
+    """
+    found = df.agg(_top_k(column, error).alias("top")).select(F.inline("top"))
+    return found.toDF(column, "n_estimate")
 
 
 def hot_keys_sketch(df: DataFrame, key: str, share: float = 0.001) -> DataFrame:
-    """Keys that may hold more than ``share`` of the rows, found in one pass without
-    shuffling every key: a Misra-Gries summary with error ``share / 2`` lists every key
-    above the share, and at most ``2 / share`` keys pass the cut."""
+    """Keys that may hold more than ``share`` of the rows, found in one pass without shuffling every
+    key; at most ``2 / share`` keys pass the cut."""
     error = share / 2
-    # One pass gives the summary and the row count; the merged summary is small and
-    # is checkpointed so that both uses read it instead of repeating the pass.
-    est = misra_gries(df, [], key, error, totals=True).checkpoint(eager=True)
-    total = est.where(F.col(key).isNull()).first()
-    total = total["n_estimate"] if total else 0
-    return est.where(F.col(key).isNotNull() & (F.col("n_estimate") > F.lit(error * total))).select(key)
+    one = df.agg(_top_k(key, error).alias("top"), F.count(key).alias("rows")).select(F.inline("top"), "rows")
+    # The list is small and used twice by a salted join; checkpointing it saves the second pass.
+    return one.where(F.col("count") > error * F.col("rows")).select(F.col("item").alias(key)).checkpoint(eager=True)
 
 
 def frequent_values(df: DataFrame, column: str, min_count: int, error: float = 0.001) -> DataFrame:
     """Values with an estimated count of at least ``min_count`` (one pass, bounded memory)."""
-    est = misra_gries(df, [], column, error)
-    return est.where(F.col("n_estimate") >= F.lit(min_count))
+    return frequent_items(df, column, error).where(F.col("n_estimate") >= F.lit(min_count))
 
 
 def approximate_modes(df: DataFrame, columns: Sequence[str], error: float = 0.001) -> DataFrame:
@@ -92,15 +54,12 @@ def approximate_modes(df: DataFrame, columns: Sequence[str], error: float = 0.00
     The returned value's true count is within ``error * rows`` of the true maximum.
     Columns without non-null values give a null mode and 0.
     """
-    spark = df.sparkSession
-    long = stack_columns(df, columns)
-    est = misra_gries(long, ["feature"], "value", error)
-    best = (est.groupBy("feature")
-            .agg(F.min(F.struct((-F.col("n_estimate")).alias("neg"), F.col("value").alias("value"))).alias("b"))
-            .select("feature", F.col("b.value").alias("mode"), (-F.col("b.neg")).alias("n_estimate")))
-    names = spark.createDataFrame([(c,) for c in columns], "feature string")
-    return names.join(best, "feature", "left").select(
-        "feature", "mode", F.coalesce("n_estimate", F.lit(0)).cast("bigint").alias("n_estimate"))
+    tops = df.agg(*[_top_k(c, error).alias(f"top{i}") for i, c in enumerate(columns)])
+    best = [F.array_min(F.transform(f"top{i}", lambda x: F.struct((-x["count"]).alias("neg"), x["item"].alias("value"))))
+            for i in range(len(columns))]
+    return tops.select(F.inline(F.array(*[F.struct(
+        F.lit(c).alias("feature"), b["value"].alias("mode"), F.coalesce(-b["neg"], F.lit(0)).cast("bigint").alias("n_estimate"))
+        for c, b in zip(columns, best)])))
 
 
 def approximate_distinct(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:

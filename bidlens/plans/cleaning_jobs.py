@@ -54,7 +54,7 @@ def clean_impressions_job(spark: SparkSession, data_dir: str, min_count: int = D
 def clean_os(spark: SparkSession, data_dir: str, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
     """impid and cleaned os: lower-cased, Windows merged, rare values to 'other'; null os dropped."""
     raw = _log(spark, data_dir)
-    stats = fit_cleaning_statistics(raw, min_count)
+    stats = fit_cleaning_statistics(raw, min_count, ("os",))
     return raw.where(F.col("os").isNotNull()).select(
         "impid", clean_os_column("os", sorted(stats.os_kept)).alias("os"))
 
@@ -74,7 +74,7 @@ def carrier_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_network(spark: SparkSession, data_dir: str, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
     """impid and carrier after filling missing codes with the log's most frequent code."""
     raw = _log(spark, data_dir)
-    stats = fit_cleaning_statistics(raw, min_count)
+    stats = fit_cleaning_statistics(raw, min_count, ("network",))
     return raw.where(F.col("os").isNotNull()).select(
         "impid", clean_network_column("network", stats.network_mode).alias("network"))
 
@@ -97,7 +97,7 @@ def clean_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_type(spark: SparkSession, data_dir: str, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
     """impid and type with null and 'CLICK' replaced by the log's most frequent type."""
     raw = _log(spark, data_dir)
-    stats = fit_cleaning_statistics(raw, min_count)
+    stats = fit_cleaning_statistics(raw, min_count, ("type",))
     return raw.where(F.col("os").isNotNull()).select(
         "impid", clean_type_column("type", stats.type_mode).alias("type"))
 
@@ -105,7 +105,7 @@ def clean_type(spark: SparkSession, data_dir: str, min_count: int = DEFAULT_MIN_
 def impute_mean(spark: SparkSession, data_dir: str, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
     """impid and bidfloor with nulls replaced by the log's mean floor."""
     raw = _log(spark, data_dir)
-    stats = fit_cleaning_statistics(raw, min_count)
+    stats = fit_cleaning_statistics(raw, min_count, ("bidfloor",))
     return raw.where(F.col("os").isNotNull()).select(
         "impid", impute_mean_column("bidfloor", stats.bidfloor_mean).alias("bidfloor"))
 

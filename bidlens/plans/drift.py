@@ -46,7 +46,7 @@ def category_drift(spark: SparkSession, data_dir: str, min_count: int = DEFAULT_
     """
     both = _side_counts(spark, data_dir, min_count)
     totals = both.groupBy("feature").agg(F.sum("n_train").alias("rows_train"), F.sum("n_score").alias("rows_score"))
-    out = both.join(totals, "feature").select(
+    out = both.join(F.broadcast(totals), "feature").select(
         "feature", "value",
         F.when(F.col("rows_train") > 0, F.col("n_train") / F.col("rows_train")).otherwise(0.0).alias("share_train"),
         F.when(F.col("rows_score") > 0, F.col("n_score") / F.col("rows_score")).otherwise(0.0).alias("share_score"))

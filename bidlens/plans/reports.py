@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from bidlens.functions import carrier_name, hour_of_day, interest_tokens, size_text
 from bidlens.lookups import DEFAULT_MIN_COUNT, INTEREST_VOCABULARY
 from bidlens.operators.cleaning import clean_impressions
-from bidlens.operators.frequency import collapse_rare
 from bidlens.operators.rates import click_rates
 from bidlens.sources.tables import read_table
 
@@ -55,10 +54,16 @@ def click_rate_by_interest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_rate_by_publisher(spark: SparkSession, data_dir: str,
                             min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
-    """Click rate per publisher with rare publishers collapsed into 'other'."""
+    """Click rate per publisher with rare publishers collapsed into 'other'.
+
+    Publishers are counted first and the counts of rare ones then added up, so no row is joined.
+    """
     raw = read_table(spark, data_dir, IMPRESSIONS).select("publisher", "label")
-    collapsed = collapse_rare(raw, "publisher", min_count)
-    return click_rates(collapsed, ["publisher"], F.col("label"))
+    counts = click_rates(raw.where(F.col("publisher").isNotNull()), ["publisher"], F.col("label"))
+    name = F.when(F.col("impressions") >= min_count, F.col("publisher")).otherwise(F.lit("other"))
+    folded = counts.groupBy(name.alias("publisher")).agg(
+        F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"))
+    return folded.withColumn("click_rate", F.col("clicks") / F.col("impressions"))
 
 
 def bidfloor_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:

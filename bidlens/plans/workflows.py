@@ -24,38 +24,25 @@ def model_root(spark: SparkSession, data_dir: str) -> str:
 REGISTRY = "runs"
 
 
-def training_source(spark: SparkSession, data_dir: str, min_count: int) -> str:
-    """A fingerprint of the training log: row count, newest file time, and min_count.
-
-    Both numbers come from Parquet footers and file listings (no data pages are read).
-    """
-    log = read_table(spark, data_dir, "ad_impressions")
-    row = log.select("_metadata.file_modification_time").agg(
-        F.count(F.lit(1)).alias("n"), F.max("file_modification_time").alias("t")).first()
-    return f"{row['n']}|{row['t']}|{min_count}"
-
-
 def new_model_folder(spark: SparkSession, data_dir: str) -> str:
     """A fresh folder for one training run (earlier models are never overwritten)."""
     return os.path.join(model_root(spark, data_dir), uuid.uuid4().hex)
 
 
 def register_model(spark: SparkSession, data_dir: str, model_dir: str, min_count: int) -> None:
-    """Append the run (folder, training-log fingerprint, time) to the model registry."""
-    row = [(model_dir, training_source(spark, data_dir, min_count), time.time())]
-    (spark.createDataFrame(row, "model_dir string, source string, trained_at double").coalesce(1)
+    """Append the run (folder, min_count, time) to the model registry."""
+    row = [(model_dir, min_count, time.time())]
+    (spark.createDataFrame(row, "model_dir string, min_count long, trained_at double").coalesce(1)
      .write.mode("append").parquet(os.path.join(model_root(spark, data_dir), REGISTRY)))
 
 
-def current_model(spark: SparkSession, data_dir: str, min_count: int) -> str | None:
-    """The newest registered model trained on the log as it is now, if any."""
+def current_model(spark: SparkSession, data_dir: str) -> str | None:
+    """The model of ``data_dir`` that was trained last, if any."""
     try:
         runs = spark.read.parquet(os.path.join(model_root(spark, data_dir), REGISTRY))
     except AnalysisException:
         return None
-    source = training_source(spark, data_dir, min_count)
-    best = runs.where(F.col("source") == source).orderBy(F.desc("trained_at")).limit(1).collect()
-    return best[0]["model_dir"] if best else None
+    return runs.agg(F.max_by("model_dir", "trained_at")).first()[0]
 
 
 def train_click_model_table(spark: SparkSession, data_dir: str, min_count: int = DEFAULT_MIN_COUNT,
@@ -75,29 +62,27 @@ def train_click_model_table(spark: SparkSession, data_dir: str, min_count: int =
     return result
 
 
-def ensure_click_model(spark: SparkSession, data_dir: str, min_count: int = DEFAULT_MIN_COUNT) -> str:
-    """The folder of a click model trained on the current ``data_dir`` log.
+def saved_click_model(spark: SparkSession, data_dir: str, min_count: int = DEFAULT_MIN_COUNT, train: bool = False) -> str:
+    """The folder of the click model of ``data_dir`` that was trained last.
 
-    The newest registered model is reused when the log it was trained on (row count,
-    newest file, min_count) is unchanged; otherwise a new model is trained and registered.
+    Without one this is an error, unless ``train`` asks to train and register one now.
     """
-    found = current_model(spark, data_dir, min_count)
-    if found:
-        return found
-    return _train_and_register(spark, data_dir, min_count)
-
-
-def _train_and_register(spark: SparkSession, data_dir: str, min_count: int) -> str:
-    model_dir = new_model_folder(spark, data_dir)
-    train_from_frame(read_table(spark, data_dir, "ad_impressions"), model_dir, min_count, overwrite=True)
-    register_model(spark, data_dir, model_dir, min_count)
-    return model_dir
+    found = current_model(spark, data_dir)
+    if not found and not train:
+        raise LookupError(f"no click model was trained on {data_dir}; train one first or pass its folder")
+    if not found:
+        train_click_model_table(spark, data_dir, min_count)
+        found = current_model(spark, data_dir)
+    return found
 
 
 def score_impressions(spark: SparkSession, data_dir: str, model_dir: str | None = None,
-                      output_dir: str | None = None) -> DataFrame:
-    """Score the request messages with the saved click model and write a CSV folder."""
-    model_dir = model_dir or ensure_click_model(spark, data_dir)
+                      output_dir: str | None = None, train: bool = False) -> DataFrame:
+    """Score the request messages with the saved click model and write a CSV folder.
+
+    Without ``model_dir`` the model trained last is used; ``train`` trains one if there is none.
+    """
+    model_dir = model_dir or saved_click_model(spark, data_dir, train=train)
     fresh = output_dir is None
     output_dir = output_dir or fresh_dir(spark, "score_impressions", data_key(data_dir))
     return score_messages(spark, read_table(spark, data_dir, "score_requests"), model_dir, output_dir,

@@ -8,15 +8,28 @@ funnelled through one task unless ``num_files`` asks for it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMON = {"header": "true", "ignoreLeadingWhiteSpace": "false",
            "ignoreTrailingWhiteSpace": "false", "escape": '"', "quote": '"'}
-# Read-side marker for unquoted empty fields; it cannot occur in written text fields,
-# since any value holding a control character is quoted by the writer.
-_NULL_MARK = "\u0001"
+
+
+def _null_mark() -> str:
+    """What the reader puts for unquoted empty fields: new each time, so no text equals it."""
+    return uuid.uuid4().hex
+
+
+def plain_number(c: Column) -> Column:
+    """A double as its shortest round-trip decimal without an exponent, within 20 digits before and
+    18 after the point; other values as Spark casts them."""
+    exact = c.try_cast("decimal(38,18)")
+    plain = F.regexp_replace(F.regexp_replace(exact.cast("string"), "0+$", ""), r"\.$", ".0")
+    text = c.cast("string")
+    return F.when(text.contains("E") & (exact.cast("double") == c), plain).otherwise(text)
 
 
 def _flat(df: DataFrame) -> DataFrame:
@@ -25,6 +38,8 @@ def _flat(df: DataFrame) -> DataFrame:
     for f in df.schema.fields:
         if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
             cols.append(F.to_json(F.col(f"`{f.name}`")).alias(f.name))
+        elif isinstance(f.dataType, T.DoubleType):
+            cols.append(plain_number(F.col(f"`{f.name}`")).alias(f.name))
         else:
             cols.append(F.col(f"`{f.name}`"))
     return df.select(*cols)
@@ -45,11 +60,11 @@ def write_csv(df: DataFrame, path: str, num_files: int | None = None, overwrite:
 def read_csv_as_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a folder written by ``write_csv`` with every column as text."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return (spark.read.options(**_COMMON).option("nullValue", _NULL_MARK).option("emptyValue", "")
+    return (spark.read.options(**_COMMON).option("nullValue", _null_mark()).option("emptyValue", "")
             .option("multiLine", "true").schema(schema).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a folder written by ``write_csv`` with a declared schema (a StructType or DDL text)."""
-    return (spark.read.options(**_COMMON).option("nullValue", _NULL_MARK).option("emptyValue", "")
+    return (spark.read.options(**_COMMON).option("nullValue", _null_mark()).option("emptyValue", "")
             .option("multiLine", "true").schema(schema).csv(path))

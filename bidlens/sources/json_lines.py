@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,7 +13,9 @@ from bidlens.schema import IMPRESSION_JSON_SCHEMA, PAYLOAD_COLUMNS
 CORRUPT = "corrupt"
 
 _PARSE_SCHEMA = T.StructType(IMPRESSION_JSON_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false",
+                  "allowNonNumericNumbers": "false"}
+_TEXT_FIELDS = [f.name for f in IMPRESSION_JSON_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
 
 
 def is_blank(c: Column) -> Column:
@@ -23,9 +27,19 @@ def single_json_value(c: Column) -> Column:
     """True when the text holds exactly one JSON value (``{..}{..}`` does not).
 
     Wrapping the text in brackets turns it into an array whose top-level elements are
-    counted by tokenising only; anything but one well-formed element gives false.
+    counted by tokenising only; anything but one well-formed element gives false. A text that
+    closes the bracket itself can't also have two elements once another is added.
     """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1, F.lit(False))
+    def elements(more: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), c, F.lit(more)))
+
+    return F.coalesce((elements("]") == 1) & (elements(",0]") == 2), F.lit(False))
+
+
+def _holds_structure(payload: Column, name: str) -> Column:
+    """Whether a text field was given an object or an array, whose JSON text the parser would keep."""
+    kind = F.schema_of_variant(F.variant_get(F.try_parse_json(payload), f"$.{name}", "variant"))
+    return F.coalesce(F.col(f"_j.{name}").rlike(r"^[{\[]") & kind.rlike("^(OBJECT|ARRAY)"), F.lit(False))
 
 
 def parse_payloads(messages: DataFrame, payload: str = "payload",
@@ -41,23 +55,20 @@ def parse_payloads(messages: DataFrame, payload: str = "payload",
     parsed = F.from_json(F.col(payload), _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_j")
     rows = messages.where(~is_blank(F.col(payload))).select(
         *keep, F.col(payload).alias("_payload"), single_json_value(F.col(payload)).alias("_one"), parsed)
-    fields = [F.when(F.col("_one"), F.col(f"_j.{name}")).alias(name) for name in PAYLOAD_COLUMNS]
-    corrupt = (F.when(F.col("_j").isNull() | ~F.col("_one"), F.col("_payload"))
+    odd = {name: _holds_structure(F.col("_payload"), name) for name in _TEXT_FIELDS}
+    fields = [F.when(F.col("_one") & ~odd.get(name, F.lit(False)), F.col(f"_j.{name}")).alias(name) for name in PAYLOAD_COLUMNS]
+    any_odd = reduce(lambda a, b: a | b, odd.values())
+    corrupt = (F.when(F.col("_j").isNull() | ~F.col("_one") | any_odd, F.col("_payload"))
                .otherwise(F.col(f"_j.{CORRUPT}")))
     return rows.select(*keep, *fields, corrupt.alias(CORRUPT))
 
 
 def read_impressions_json(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON Lines files of impressions with the declared schema; bad lines are marked."""
-    return (spark.read.schema(_PARSE_SCHEMA)
-            .option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", CORRUPT)
-            .json(path))
+    return spark.read.schema(_PARSE_SCHEMA).options(**_PARSE_OPTIONS).json(path)
 
 
 def malformed_messages(messages: DataFrame, payload: str = "payload",
                        keep: tuple[str, ...] = ("msg_offset", "received_at")) -> DataFrame:
     """Messages whose payload is non-blank and not a well-typed JSON object, unchanged."""
-    parsed = F.from_json(F.col(payload), _PARSE_SCHEMA, _PARSE_OPTIONS)
-    bad = parsed.isNull() | parsed.getField(CORRUPT).isNotNull() | ~single_json_value(F.col(payload))
-    return messages.where(~is_blank(F.col(payload)) & bad).select(*keep, payload)
+    return parse_payloads(messages, payload, (*keep, payload)).where(F.col(CORRUPT).isNotNull()).select(*keep, payload)

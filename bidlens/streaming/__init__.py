@@ -33,9 +33,11 @@ def batch_folder(output: str, batch_id: int, attempt: str) -> str:
     return os.path.join(output, f"{BATCH_COLUMN}={batch_id:012d}", f"{ATTEMPT_COLUMN}={attempt}")
 
 
-def _commits(spark: SparkSession, output: str) -> DataFrame | None:
+def _commits(spark: SparkSession, output: str, batch_id: int | None = None) -> DataFrame | None:
+    """Commits of all batches, or of one: each batch has a folder of its own."""
+    path = os.path.join(output, COMMITS, *([] if batch_id is None else [f"{batch_id:012d}"]))
     try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(os.path.join(output, COMMITS))
+        return spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
     except AnalysisException:
         return None
 
@@ -43,13 +45,13 @@ def _commits(spark: SparkSession, output: str) -> DataFrame | None:
 def write_batch(df: DataFrame, output: str, batch_id: int) -> None:
     """Write one micro-batch's output once: skip it if committed, else write and commit."""
     spark = df.sparkSession
-    commits = _commits(spark, output)
-    if commits is not None and commits.where(F.col(BATCH_COLUMN) == batch_id).limit(1).count():
+    commits = _commits(spark, output, batch_id)
+    if commits is not None and not commits.isEmpty():
         return
     attempt = "a" + uuid.uuid4().hex
     df.write.parquet(batch_folder(output, batch_id, attempt))
     (spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA).coalesce(1)
-     .write.mode("append").parquet(os.path.join(output, COMMITS)))
+     .write.mode("append").parquet(os.path.join(output, COMMITS, f"{batch_id:012d}")))
 
 
 def _chosen(spark: SparkSession, output: str) -> DataFrame:

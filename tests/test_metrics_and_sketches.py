@@ -74,7 +74,7 @@ def test_approximate_roc_close_to_exact(spark):
     assert abs(exact - approx) < 0.01
 
 
-def test_misra_gries_bounds(spark):
+def test_frequent_items_bounds(spark):
     rng = random.Random(5)
     values = ["hot"] * 3000 + [f"v{rng.randint(0, 2000)}" for _ in range(7000)] + ["warm"] * 500
     df = spark.createDataFrame([(v,) for v in values], "p string").repartition(6)
@@ -82,12 +82,12 @@ def test_misra_gries_bounds(spark):
     exact = {}
     for v in values:
         exact[v] = exact.get(v, 0) + 1
-    est = {r["p"]: r["n_estimate"] for r in S.misra_gries(df, [], "p", e).collect()}
+    est = {r["p"]: r["n_estimate"] for r in S.frequent_items(df, "p", e).collect()}
     for v, c in exact.items():
         if c > e * n:
             assert v in est
         if v in est:
-            assert c - e * n <= est[v] <= c
+            assert abs(est[v] - c) <= e * n
     freq = {r["p"] for r in S.frequent_values(df, "p", 400, e).collect()}
     assert {"hot", "warm"} <= freq
 

@@ -54,7 +54,7 @@ def test_hot_key_rows_are_spread_over_tasks(spark):
 
 
 def test_stream_scoring_restart_is_exactly_once(spark, sf0001, scratch):
-    model_dir = W.ensure_click_model(spark, sf0001, 100)
+    model_dir = W.saved_click_model(spark, sf0001, 100, train=True)
     messages = spark.read.parquet(f"{sf0001}/score_requests.parquet")
     src = os.path.join(scratch, "src")
     ordered = messages.orderBy("msg_offset").collect()
