@@ -2,7 +2,7 @@
 
 A word is a run of bytes other than space and 0x09 to 0x0D; other white space belongs to words.
 Python workers use this inside ``mapInArrow``: a column of text goes in, one hash for each word comes
-out, and no Python object is made for a word. Text is hashed in pieces of about a megabyte that end
+out, and no Python object is made for a word. Text is hashed in pieces of half a megabyte that end
 between words, so that memory stays near four times the text however long one document is.
 """
 
@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-PIECE = 1 << 20
+PIECE = 1 << 19
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -148,8 +148,11 @@ def window_starts(words: Words, size: int) -> np.ndarray:
     return np.flatnonzero(left >= size)
 
 
-def byte_slices(column: pa.Array, most: int = 4 << 20):
-    """Row ranges (start, count) of a text column with about ``most`` bytes each, one row at least."""
+def byte_slices(column: pa.Array, most: int = 1 << 20):
+    """Row ranges (start, count) of a text column with about ``most`` bytes each, one row at least.
+
+    Arrays for each word and byte take many times the text, so small slices keep workers small.
+    """
     _, rows = column_bytes(column)
     at = 0
     while at < len(column):
