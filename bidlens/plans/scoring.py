@@ -28,6 +28,7 @@ from bidlens.operators.cleaning import (
 from bidlens.operators.profiling import stage_counts
 from bidlens.operators.splits import keyed_split
 from bidlens.schema import PAYLOAD_COLUMNS
+from bidlens.session import fresh_dir
 from bidlens.sources.csv_folder import read_csv, write_csv
 from bidlens.sources.json_lines import malformed_messages, parse_payloads, read_impressions_json
 
@@ -81,9 +82,14 @@ def train_from_frame(raw: DataFrame, model_dir: str, min_count: int = DEFAULT_MI
 
 def train_click_model(spark: SparkSession, impressions_json: str, model_dir: str,
                       min_count: int = DEFAULT_MIN_COUNT, overwrite: bool = False) -> DataFrame:
-    """Train from JSON Lines impressions read with the declared schema."""
+    """Train from JSON Lines impressions read with the declared schema.
+
+    The text is parsed once, into Parquet in the shared folder; every pass of the training reads that.
+    """
     raw = read_impressions_json(spark, impressions_json).drop("corrupt")
-    return train_from_frame(raw, model_dir, min_count, overwrite)
+    path = fresh_dir(spark, "training_log")
+    raw.write.parquet(path)
+    return train_from_frame(spark.read.schema(raw.schema).parquet(path), model_dir, min_count, overwrite)
 
 
 def load_click_model(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, CleaningStatistics]:
