@@ -1,13 +1,18 @@
 """Toxicity scores from two Kneser-Ney bigram models, one of toxic and one of ordinary texts.
 
-Both models are counted over all labelled texts. A bigram backs off to its class's continuation counts (in
-how many contexts a word was seen), and these to continuation counts shared by both classes, so that
-rare expressions, about which the classes say nothing, speak for neither. For the same reason words after
-a context that one class hardly knows are told apart by continuation counts alone.
-
-A text is as toxic as its most toxic passage: the difference of the two log-likelihoods is averaged over
-every ``PASSAGE`` words. The highest average and the average over the whole text go through a logistic
-model, fitted on labelled texts that the counts leave out.
+Both models are counted over all labelled texts. A word backs off to its class's continuation counts (after
+how many different words it was seen), and these to continuation counts shared by both classes, so that
+rare expressions, about which the classes say nothing, speak for neither. For the same reason only common
+bigrams whose first word both classes know well have probabilities of their own.
+
+The ratio of the two likelihoods then falls into a weight for each word and an addition for each common
+bigram. The table of words grows with the corpus. Words and bigrams that make up at least one in
+``COMMON`` of all words go to the tasks, as there can't be more than ``COMMON`` of them; all other
+words are looked up by a join.
+
+A text is as toxic as its most toxic passage: the highest average weight of ``PASSAGE`` words, the highest
+weight of a rare word and the average over the whole text go through a logistic model, fitted on labelled
+texts that the counts leave out.
 """
 
 from __future__ import annotations
@@ -21,46 +26,50 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.llm.storage import stored
-from bidlens.llm.words import Words, byte_slices, words_of
+from bidlens.llm.storage import join_numbers, stored
+from bidlens.llm.words import Words, byte_slices, mix, words_of
 
-VOCABULARY = 1 << 16  #: the most frequent words; all others count as one rare word
-PAIRS = 1 << 18  #: the most frequent bigrams; others add to the counts of their words and contexts
+COMMON = 1 << 20
 PASSAGE = 3
-KNOWN = 1000  #: times that both classes must have seen a context to tell its words apart
-DISCOUNT = 0.75
-_CODE = np.int64(1 << 20)
+KNOWN = 100_000  #: times that both classes must have seen a word to tell its followers apart
+DISCOUNT = 4.0  #: taken off all counts: what a class has seen no more often is left to the shared counts
+_CODE = np.int64(1 << 21)
+_FEATURES = ["peak", "rare", "mean"]
 
 
 class KneserNey(NamedTuple):
-    """Models of both classes; row 0 is toxic, row 1 ordinary. Its size doesn't depend on the corpus."""
-
-    vocabulary: np.ndarray  #: sorted hashes of words; word i has code i + 1, a rare word 0
-    word: np.ndarray  #: probability of a word after an unseen context
-    backoff: np.ndarray  #: of each context, what is left for unseen words
-    pairs: np.ndarray  #: sorted codes of bigrams
-    seen: np.ndarray  #: discounted probability of each such bigram
-
-    def ratios(self, words: Words) -> np.ndarray:
-        """Toxic less ordinary log-probability of every word in its context."""
-        code, context = _codes(self.vocabulary, words)
+    """Toxic less ordinary log-probabilities, for words relative to a word never seen."""
+
+    words: np.ndarray  #: sorted hashes of common words; word i has code i + 1, any other 0
+    weight: np.ndarray  #: by code: the weight of a word
+    follower: np.ndarray  #: by code: what the word adds to whatever follows it
+    pairs: np.ndarray  #: sorted codes of common bigrams
+    addition: np.ndarray  #: what each of them adds
+    rare: DataFrame  #: word and weight of all other words that speak for a class
+
+    def common(self) -> KneserNey:
+        """The part that tasks can hold."""
+        return self._replace(rare=None)
+
+    def ratios(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The weight of every word in its context, rare ones counted as never seen, and its code."""
+        code, context = _codes(self.words, words)
         pair = context * _CODE + code
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        p = self.backoff[:, context] * self.word[:, code] + np.where(self.pairs[at] == pair, self.seen[:, at], 0)
-        return np.log(p[0]) - np.log(p[1])
+        return self.weight[code] + self.follower[context] + np.where(self.pairs[at] == pair, self.addition[at], 0), code
 
 
-def _codes(vocabulary: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+def _codes(common: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Codes of all words and of the words before them; a text's first word follows a code of its own."""
-    at = np.minimum(np.searchsorted(vocabulary, words.hash), len(vocabulary) - 1)
-    code = np.where(vocabulary[at] == words.hash, at + 1, 0)
+    at = np.minimum(np.searchsorted(common, words.hash), len(common) - 1)
+    code = np.where(common[at] == words.hash, at + 1, 0)
     context = np.r_[0, code[:-1]] if len(code) else code
-    context[words.first[:-1][np.diff(words.first) > 0]] = len(vocabulary) + 1
+    context[words.first[:-1][np.diff(words.first) > 0]] = len(common) + 1
     return code, context
 
 
-def _counted(texts: DataFrame, key) -> DataFrame:
-    """How often each key of a text's words occurs in toxic and in ordinary texts."""
+def _counted(texts: DataFrame, common: np.ndarray | None = None) -> DataFrame:
+    """How often each word occurs in toxic and in ordinary texts; with common words, after each of these."""
 
     def count(batches):
         for whole in batches:
@@ -68,11 +77,14 @@ def _counted(texts: DataFrame, key) -> DataFrame:
                 batch = whole.slice(at, n)
                 words = words_of(batch["text"], lower=True)
                 toxic = np.repeat(batch["toxic"].to_numpy(zero_copy_only=False) == 1, np.diff(words.first))
-                keys, which = np.unique(key(words), return_inverse=True)
-                both = [np.bincount(which[x], minlength=len(keys)) for x in (toxic, ~toxic)]
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *map(pa.array, both)], ["key", "toxic", "ordinary"])
-
-    return (texts.mapInArrow(count, "key long, toxic long, ordinary long").groupBy("key")
+                context = np.zeros(len(words.hash), np.int64) if common is None else _codes(common, words)[1]
+                _, first, which = np.unique(words.hash ^ mix(context.astype(np.uint64)), return_index=True, return_inverse=True)
+                both = [pa.array(np.bincount(which[x], minlength=len(first)).astype(np.int32)) for x in (toxic, ~toxic)]
+                yield pa.RecordBatch.from_arrays([pa.array(words.hash[first].view(np.int64)), pa.array(context[first].astype(np.int32)), *both],
+                                                 ["word", "context", "toxic", "ordinary"])
+
+    counts = texts.mapInArrow(count, "word long, context int, toxic int, ordinary int")
+    return (counts.groupBy("word", *([] if common is None else ["context"]))
             .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
 
 
@@ -81,63 +93,91 @@ def _columns(df: DataFrame) -> list[np.ndarray]:
     return [table[c].to_numpy() for c in table.column_names]
 
 
-def fit_language_models(texts: DataFrame) -> KneserNey:
+def fit_language_models(texts: DataFrame, common: int = COMMON, known: int = KNOWN) -> KneserNey:
     """Count both models over all rows of texts (columns text and toxic, 1 or 0)."""
-    top = _counted(texts, lambda words: words.hash).orderBy(F.desc(F.expr("toxic + ordinary")), "key").limit(VOCABULARY)
-    vocabulary = np.sort(_columns(top.select("key"))[0].view(np.uint64))
-    if not len(vocabulary):
-        vocabulary = np.zeros(1, np.uint64)
-
-    def pair(words: Words) -> np.ndarray:
-        code, context = _codes(vocabulary, words)
-        return context * _CODE + code
-
-    pairs = stored(_counted(texts, pair), "bigrams").withColumns(
-        {"context": F.expr(f"key div {_CODE}"), "word": F.expr(f"key % {_CODE}")})
-    size = len(vocabulary) + 2
-    word, total = np.zeros((3, size)), np.zeros((2, size))
-    at, *counts = _columns(pairs.groupBy("word").agg(F.expr("count_if(toxic > 0)"), F.expr("count_if(ordinary > 0)"), F.count("*")))
-    word[:, at] = counts
-    at, *counts = _columns(pairs.groupBy("context").agg(F.sum("toxic"), F.sum("ordinary")))
-    total[:, at] = counts
-    shared = (word[2] + 1) / (word[2] + 1).sum()
-    kinds = np.maximum(word[:2] - DISCOUNT, 0)
-    mass = np.maximum(word[:2].sum(axis=1, keepdims=True), 1)
-    by_class = kinds / mass + (1 - kinds.sum(axis=1, keepdims=True) / mass) * shared
-    frequent = pairs.where("toxic + ordinary > 1").orderBy(F.desc(F.expr("toxic + ordinary")), "key").limit(PAIRS)
-    key, *counts = _columns(frequent.select("key", "toxic", "ordinary"))
-    if not len(key):
-        key, counts = np.array([-1]), [np.zeros(1), np.zeros(1)]
-    order = np.argsort(key)
-    key, context = key[order], np.maximum(key[order] // _CODE, 0)
-    seen = np.maximum(np.array(counts)[:, order] - DISCOUNT, 0) / np.maximum(total[:, context], 1)
-    seen[:, total.min(axis=0)[context] < KNOWN] = 0
-    backoff = np.stack([1 - np.bincount(context, s, size) for s in seen])
-    return KneserNey(vocabulary, by_class, np.maximum(backoff, 1e-9), key, seen)
-
-
-def passage_ratios(texts: DataFrame, model: KneserNey) -> DataFrame:
-    """Replace column text by peak, the highest average over a passage, and mean, that over the text."""
-    kept = [c for c in texts.columns if c != "text"]
+    counts = stored(_counted(texts), "words")
+    total = counts.agg(F.sum(F.expr("toxic + ordinary"))).first()[0] or 0
+    often = F.expr(f"(toxic + ordinary) * {common} >= {total}")
+    word, *seen = _columns(counts.where(often))
+    word = word.view(np.uint64)
+    order = np.argsort(word)
+    words = word[order] if len(word) else np.zeros(1, np.uint64)
+    times = np.zeros((2, len(words) + 2))  # of each context
+    times[:, 1 : len(word) + 1] = np.array(seen)[:, order]
+    well_known = np.flatnonzero(times.min(axis=0) >= known)
+
+    # each word's contexts: how many, and those with which it makes a common bigram (no more than common words)
+    entry = F.when(often, F.struct("context", "toxic", "ordinary"))
+    kinds = stored(_counted(texts, words).groupBy("word").agg(
+        F.expr("count_if(toxic > 0)").alias("toxic"), F.expr("count_if(ordinary > 0)").alias("ordinary"), F.count("*").alias("all"),
+        F.collect_list(entry).alias("pairs")), "continuations")
+    left = {c: F.sum(F.greatest(F.col(c) - DISCOUNT, F.lit(0))) for c in ("toxic", "ordinary")}
+    sums = kinds.agg(F.sum("toxic"), F.sum("ordinary"), left["toxic"], left["ordinary"], F.sum(F.col("all") + 1)).first()
+    mass = np.maximum(np.array([sums[0] or 0, sums[1] or 0], float), 1)
+    spare = 1 - np.array([sums[2] or 0, sums[3] or 0]) / mass
+    everything = float(sums[4] or 1)
+
+    def chance(i: int, column: str) -> Column:
+        return F.greatest(F.col(column) - DISCOUNT, F.lit(0)) / float(mass[i]) + float(spare[i]) * (F.col("all") + 1) / everything
+
+    unseen = float(np.log(spare[0]) - np.log(spare[1]))
+    weighed = kinds.select("word", chance(0, "toxic").alias("p"), chance(1, "ordinary").alias("q"), "pairs")
+    weights = weighed.withColumn("weight", F.log("p") - F.log("q") - unseen)
+    frequent = F.broadcast(counts.where(often).select("word"))
+    weight = np.zeros(len(words) + 2)
+    key, value = _columns(weights.join(frequent, "word").select("word", "weight"))
+    weight[np.searchsorted(words, key.view(np.uint64)) + 1] = value
+
+    key, context, *found = _columns(weights.where(F.size("pairs") > 0).select("word", "p", "q", F.explode("pairs").alias("pair"))
+                                    .select("word", "pair.context", "p", "q", "pair.toxic", "pair.ordinary"))
+    use = np.isin(context, well_known)
+    context, p, n = context[use].astype(np.int64), np.array(found[:2])[:, use], np.array(found[2:], float)[:, use]
+    own = np.maximum(n - DISCOUNT, 0) / np.maximum(times[:, context], 1)
+    backoff = np.maximum(1 - np.stack([np.bincount(context, x, len(words) + 2) for x in own]), 1e-9)
+    follower = np.log(backoff[0]) - np.log(backoff[1])
+    ratio = np.log(backoff[:, context] * p + own) - np.log(backoff[:, context] * p)
+    pairs = context * _CODE + np.searchsorted(words, key[use].view(np.uint64)) + 1
+    order = np.argsort(pairs)
+    pairs, addition = (pairs[order], (ratio[0] - ratio[1])[order]) if len(pairs) else (np.array([-1]), np.zeros(1))
+    rare = weights.where("abs(weight) > 1e-9").select("word", "weight").join(frequent, "word", "left_anti")
+    return KneserNey(words, weight, follower, pairs, addition, stored(rare, "rare_words"))
+
+
+def text_ratios(texts: DataFrame, model: KneserNey) -> DataFrame:
+    """Replace column text by peak, the highest average of a passage, rare, the highest weight of a rare
+    word (0 at least), and mean, the average over the text."""
+    kept, common = [c for c in texts.columns if c != "text"], model.common()
 
     def measure(batches):
         for whole in batches:
             for at, n in byte_slices(whole["text"]):
                 batch = whole.slice(at, n)
                 words = words_of(batch["text"], lower=True)
-                total = np.r_[0.0, np.cumsum(model.ratios(words))]
+                ratios, code = common.ratios(words)
+                total = np.r_[0.0, np.cumsum(ratios)]
                 first, last = words.first[:-1], words.first[1:]
-                mean = (total[last] - total[first]) / np.maximum(last - first, PASSAGE)
-                peak = mean.copy()
+                size = np.maximum(last - first, PASSAGE)
+                whole_text = total[last] - total[first]
+                peak = whole_text / size
                 long = np.flatnonzero(last - first >= PASSAGE)
                 if len(long):
                     runs = np.r_[(total[PASSAGE:] - total[:-PASSAGE]) / PASSAGE, 0.0]
                     cuts = np.stack([first[long], last[long] - PASSAGE + 1], axis=1).ravel()
                     peak[long] = np.maximum.reduceat(runs, cuts)[::2]
-                yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(peak), pa.array(mean)], [*kept, "peak", "mean"])
-
-    fields = ", ".join(f"`{c}` {texts.schema[c].dataType.simpleString()}" for c in kept)
-    return texts.mapInArrow(measure, f"{fields}, peak double, mean double")
+                rare = np.flatnonzero(code == 0)
+                lists = pa.LargeListArray.from_arrays(np.searchsorted(rare, words.first), pa.array(words.hash[rare].view(np.int64)))
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch[c] for c in kept), pa.array(peak), pa.array(whole_text), pa.array(size), lists.cast(pa.list_(pa.int64()))],
+                    [*kept, "peak", "total", "size", "words"])
+
+    fields = "".join(f"`{c}` {texts.schema[c].dataType.simpleString()}, " for c in kept)
+    measured = stored(texts.mapInArrow(measure, f"{fields}peak double, total double, size long, words array<long>")
+                      .withColumn("row", F.monotonically_increasing_id()), "ratios")
+    rare = (join_numbers(measured.select("row", F.explode("words").alias("word")), model.rare, ["word"])
+            .groupBy("row").agg(F.max("weight").alias("rare"), F.sum("weight").alias("more")))
+    return measured.join(rare, "row", "left").select(
+        *kept, "peak", F.greatest(F.coalesce("rare", F.lit(0.0)), F.lit(0.0)).alias("rare"),
+        ((F.col("total") + F.coalesce("more", F.lit(0.0))) / F.col("size")).alias("mean"))
 
 
 def toxicity_scores(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -153,15 +193,15 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id"
                    .select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("toxic")), "labelled")
     apart = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
     model = fit_language_models(known.where(~apart))
-    sample = stored(passage_ratios(known.where(apart), model), "calibration")
+    sample = stored(text_ratios(known.where(apart), model), "calibration")
     texts = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text"))
-    measured = passage_ratios(texts, model)
+    measured = text_ratios(texts, model)
     rows, share = sample.agg(F.count("*"), F.avg("toxic")).first()
     if not rows or share in (0, 1):
         return measured.select(id_col, F.lit(float(share or 0)).alias("score"))
     fitted = LogisticRegression(labelCol="toxic", regParam=1e-4).fit(
-        sample.select("toxic", array_to_vector(F.array("peak", "mean")).alias("features")))
-    return measured.select(id_col, _logistic(fitted.coefficients, fitted.intercept, "peak", "mean").alias("score"))
+        sample.select("toxic", array_to_vector(F.array(*_FEATURES)).alias("features")))
+    return measured.select(id_col, _logistic(fitted.coefficients, fitted.intercept, *_FEATURES).alias("score"))
 
 
 def _logistic(weights, intercept: float, *columns: str) -> Column:
