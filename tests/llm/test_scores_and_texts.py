@@ -153,6 +153,17 @@ def test_benchmark_leaks(spark):
     assert contaminated(frame, items.limit(0)).count() == 0 and contaminated(frame.limit(0), items).count() == 0
 
 
+def test_benchmark_with_other_names(spark):
+    apples = "Tom has 5 red apples in his bag. Tom gives 2 of them to his friend. How many apples does Tom have left?"
+    longer = apples.replace("red apples", "red apples and pears")
+    docs = [apples.replace("Tom", "Ben"), apples.replace("Tom", "Mary Ann").replace("5", "1 500"), apples.replace("Tom", "Ben", 1).replace("Tom", "Sam"),
+            longer.replace("Tom", "Ben"), " ".join(reversed(apples.split())), "Exercise: " + apples.replace("Tom", "Dr. Ann Lee")]
+    frame = spark.createDataFrame([(i, f"Here it comes. {t} And on it goes.") for i, t in enumerate(docs)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, apples)], "item_id long, text string")
+    got = {r["doc_id"]: r["overlap"] for r in contaminated(frame, items).collect()}
+    assert got[0] == got[1] == 1 and set(got) == {0, 1, 3, 5}
+
+
 @pytest.mark.parametrize("blocks", [1, 40])
 def test_benchmark_in_blocks(spark, monkeypatch, blocks):
     monkeypatch.setattr("bidlens.llm.decontamination.BLOCK", blocks)
