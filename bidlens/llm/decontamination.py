@@ -9,6 +9,8 @@ wide one takes all capitalised words, and makes one placeholder of neighbouring
 Windows of the templates are joined by hash. A question counts as found where enough of its windows follow
 each other in a document in the question's order, and where whatever fills the placeholders is consistent:
 one value of the question always stands for one value of the document.
+
+A question without a window, for being short or nearly all placeholders, is found by its exact words.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ minute minutes h hour hours day days week weeks month months year years mph kph
 kwh v volt volts kb mb gb tb percent % $ dollar dollars cent cents euro euros eur usd gbp yen""".split()
 #: words with a full stop that a name may go on after
 TITLES = "mr. mrs. ms. dr. prof. st. jr. sr.".split()
+_EXACT = 2  #: the reading of a question by its exact words, after the narrow (0) and the wide template (1)
 _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (11, 12, 13))
 
 
@@ -97,14 +100,45 @@ def _batch(ids: pa.Array, reading: int, place: np.ndarray, hashes: np.ndarray, s
                                        pa.array(hashes.view(np.int64)), slots], ["id", "reading", "place", "window", "slots"])
 
 
-def _table(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
+def _whole_questions(batch: pa.RecordBatch, words: Words, found: set[int]) -> pa.RecordBatch:
+    """One hash of all words for each text that has words but, not being among the ids found, no window."""
+    size = np.diff(words.first)
+    rows = [i for i, item in enumerate(batch["id"].to_pylist()) if size[i] and item not in found]
+    hashes = [window_hashes(words.hash[words.first[i] : words.first[i + 1]], int(size[i]))[0] for i in rows]
+    return _batch(batch["id"].take(pa.array(rows, pa.int64())), _EXACT, size[rows], np.array(hashes, np.uint64) ^ np.uint64(_EXACT), _no_slots(len(rows)))
+
+
+def _exact(batch: pa.RecordBatch, words: Words, size: int, wanted: np.ndarray) -> pa.RecordBatch:
+    """The first place in each text of every wanted run of ``size`` words."""
+    hashes = window_hashes(words.hash, size) ^ np.uint64(_EXACT)
+    at = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes)
+    doc = np.searchsorted(words.first, at, "right") - 1
+    within = at + size <= words.first[doc + 1]
+    at, doc = at[within], doc[within]
+    order = np.lexsort((at, hashes[at], doc))
+    at, doc = at[order], doc[order]
+    new = np.r_[True, (doc[1:] != doc[:-1]) | (hashes[at[1:]] != hashes[at[:-1]])][: len(at)]
+    at, doc = at[new], doc[new]
+    return _batch(batch["id"].take(pa.array(doc)), _EXACT, np.zeros(len(at), np.int64), hashes[at], _no_slots(len(at)))
+
+
+def _no_slots(n: int) -> pa.Array:
+    return pa.array([[]] * n, pa.list_(pa.int64()))
+
+
+def _table(texts: DataFrame, wanted: np.ndarray | None = None, sizes: list[int] | None = None) -> DataFrame:
+    """Windows of questions, or those of documents that are wanted; sizes are those of questions without a window."""
     def cut(batches):
         for whole in batches:
             for at, n in byte_slices(whole["text"]):
                 batch = whole.slice(at, n)
                 words = words_of(batch["text"], lower=True)
-                for wide in (False, True):
-                    yield _windows(batch, words, wide, wanted)
+                both = [_windows(batch, words, wide, wanted) for wide in (False, True)]
+                yield from both
+                if wanted is None:
+                    yield _whole_questions(batch, words, {i for b in both for i in b["id"].to_pylist()})
+                for size in sizes or ():
+                    yield _exact(batch, words, size, wanted)
 
     return texts.mapInArrow(cut, "id long, reading int, place long, window long, slots array<long>")
 
@@ -146,14 +180,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """One row per document and question found in it: id, item_id and overlap, the share of its windows.
 
     ``share`` of a question's windows must be found, in order and within a stretch of twice its length.
-    Questions with no window (under WINDOW words, or nearly all placeholders) and null or empty texts are
-    never found, nor are rows without an id. Rows that repeat an id are looked at together. Other columns are
-    not read. The questions' hashes go to the tasks BLOCK at a time, with a pass over the documents for each
-    block.
+    Questions with no window (under WINDOW words, or nearly all placeholders) are found where all their words
+    stand one after another, but for the case of A-Z. Null and empty texts are never found, nor are rows
+    without an id. Rows that repeat an id are looked at together. Other columns are not read. The questions'
+    hashes go to the tasks BLOCK at a time, with a pass over the documents for each block.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     items = benchmark.where(F.col(item_id).isNotNull()).select(F.col(item_id).cast("long").alias("id"), F.col(item_text).cast("string").alias("text"))
     asked = _table(items).toDF("item", "reading", "item_place", "window", "item_slots").checkpoint()
+    sizes = [r[0] for r in asked.where(F.col("reading") == _EXACT).select("item_place").distinct().collect()]
+    asked = asked.withColumn("item_place", F.when(F.col("reading") == _EXACT, 0).otherwise(F.col("item_place")))
     size = asked.groupBy("item", "reading").agg(F.count_distinct("item_place").alias("windows"))
     asked = asked.join(size, ["item", "reading"]).checkpoint()
     blocks = -(-asked.count() // BLOCK) or 1
@@ -162,7 +198,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         part = asked.where(F.pmod("window", F.lit(blocks)) == block).select("window").distinct().toArrow()["window"]
         wanted = np.sort(part.to_numpy().view(np.uint64))
         if len(wanted):
-            hits = _table(texts, wanted)
+            hits = _table(texts, wanted, sizes)
             found = hits if found is None else found.union(hits)
     if found is None:
         found = _table(texts.limit(0))

@@ -164,6 +164,13 @@ def test_benchmark_with_other_names(spark):
     assert got[0] == got[1] == 1 and set(got) == {0, 1, 3, 5}
 
 
+def test_benchmark_questions_without_a_window(spark):
+    asked = ["What is the capital of France?", "What is 15% of 80?", "Add 1 2 3 4 5 6 7 8 9 10", "", None]
+    docs = [f"Quiz: {asked[0]} Paris. And again: {asked[0]}", f"so {asked[1].lower()}", asked[2], "What is the capital of", "France? What is 15% of 81?", "Add 1 2 3 4 5 6 7 8 9 11"]
+    items, frame = (spark.createDataFrame(list(enumerate(x)), f"{i} long, text string").coalesce(1) for x, i in ((asked, "item_id"), (docs, "doc_id")))
+    assert sorted(map(tuple, contaminated(frame, items).collect())) == [(0, 0, 1.0), (1, 1, 1.0), (2, 2, 1.0)]
+
+
 @pytest.mark.parametrize("blocks", [1, 40])
 def test_benchmark_in_blocks(spark, monkeypatch, blocks):
     monkeypatch.setattr("bidlens.llm.decontamination.BLOCK", blocks)
