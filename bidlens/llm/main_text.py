@@ -4,12 +4,15 @@ A page is cut into blocks of text. A small classifier prices each block as conte
 the elements it lies in, its length and its links; these costs are the capacities to the two terminals.
 Neighbouring blocks, and blocks that follow each other in one parent element, are tied by smoothness
 edges, weaker the further apart they lie in the DOM. The minimum cut then labels all blocks at once.
+
+Words in class, id and role say what an element is, but page wrappers and articles bear them too ("has-sidebar",
+"category-privacy"). They don't count against an element that holds most of the page's prose.
 """
 
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from html import unescape
 
 import pyarrow as pa
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden|style|itemprop)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _WORD = re.compile(r"[a-z]+")
 #: elements whose text is never shown as prose
 SILENT = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "title", "head", "textarea", "select", "button", "canvas", "audio", "video"}
@@ -30,20 +33,63 @@ OUTER = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
 #: words in class, id and role that name boilerplate, and those that name content
 OUTER_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "header", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "privacy", "promo", "recommended", "related", "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 INNER_WORDS = {"article", "articlebody", "content", "entry", "main", "post", "story"}
+#: first parts of class names that tell a subject or a layout, not what the element is
+ABOUT = ("has-", "with-", "without-", "no-", "category-", "tag-", "topic-")
 _PARAGRAPH = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "td", "th", "tr", "option"}
 
 
 class _Block:
-    __slots__ = ("text", "linked", "path", "outer", "inner", "tag")
+    __slots__ = ("text", "linked", "path", "kinds", "outer", "inner", "tag")
 
     def __init__(self, text, linked, stack):
         self.text, self.linked = text, linked
         self.path = tuple(e[1] for e in stack)
-        self.outer = any(e[2] < 0 for e in stack)
-        self.inner = any(e[2] > 0 for e in stack)
+        self.kinds = tuple(e[2] for e in stack)
+        self.outer = self.inner = False
         self.tag = next((e[0] for e in reversed(stack) if e[0] not in INLINE), "")
 
 
+def _kind(tag: str, names: str) -> int:
+    """What an element is by its tag and the names in its class, id and role: content (1), unknown (0),
+    boilerplate by a name (-1) or by its tag (-2)."""
+    if tag in OUTER:
+        return -2
+    outer = inner = False
+    for name in names.lower().split():
+        words = set(_WORD.findall(name))
+        if words & OUTER_WORDS and not name.startswith(ABOUT):
+            outer = True
+        elif words & INNER_WORDS:
+            inner = True
+    if tag in ("article", "main"):
+        return -1 if outer and not inner else 1
+    return -1 if outer and tag != "body" else int(inner)
+
+
+def _place(blocks: list[_Block]) -> None:
+    """Tell which blocks lie in content and which in boilerplate.
+
+    An element that is boilerplate by name alone is excused if most of the page's prose lies in it and in no
+    such element further in, and if that prose is marked as content or nothing else on the page is.
+    """
+    prose = [(b, max(len(b.text) - b.linked, 0)) for b in blocks if -2 not in b.kinds]
+    total, excused, new = sum(n for _, n in prose), set(), True
+    while new:
+        held, clean = Counter(), False
+        for b, n in prose:
+            last = next((i for i in range(len(b.kinds) - 1, -1, -1) if b.kinds[i] < 0 and b.path[i] not in excused), -1)
+            if last < 0:
+                clean |= 1 in b.kinds
+            else:
+                held[b.path[last]] += n
+                held[b.path[last], "content"] += n * (1 in b.kinds[last:])
+        new = {e for e, n in held.items() if not isinstance(e, tuple) and 2 * (held[e, "content"] if clean else n) > total}
+        excused |= new
+    for b in blocks:
+        b.outer = any(k == -2 or k == -1 and e not in excused for e, k in zip(b.path, b.kinds))
+        b.inner = 1 in b.kinds
+
+
 def blocks_of(html: str) -> list[_Block]:
     """Visible blocks of a page, in page order, with references decoded and white space made single."""
     blocks, stack, parts, linked = [], [], [], 0
@@ -87,24 +133,25 @@ def blocks_of(html: str) -> list[_Block]:
         if tag in _PARAGRAPH and tag not in ("td", "th", "tr"):  # a new paragraph ends an open one
             for i in range(len(stack) - 1, max(-1, len(stack) - 6), -1):
                 if stack[i][0] == tag or stack[i][0] == "p":
+                    silent -= sum(e[3] for e in stack[i:])
                     del stack[i:]
                     break
                 if stack[i][0] not in INLINE:
                     break
         number += 1
-        kind, hidden = -(tag in OUTER) or (tag in ("article", "main")), tag in SILENT
+        names, hidden = [], tag in SILENT
         for name, *values in _ATTRIBUTE.findall(m[3]) if m[3] else ():
-            value = (values[0] or values[1] or values[2]).lower()
-            if name.lower() in ("class", "id", "role", "itemprop"):
-                words = set(_WORD.findall(value))
-                kind = -1 if words & OUTER_WORDS and tag != "body" else kind or int(bool(words & INNER_WORDS))
-            elif name.lower() == "hidden" or value == "true" or "display:none" in value.replace(" ", ""):
+            name, value = name.lower(), values[0] or values[1] or values[2]
+            if name in ("class", "id", "role", "itemprop"):
+                names.append(value)
+            elif name == "hidden" or name == "aria-hidden" and value.lower() == "true" or name == "style" and "display:none" in value.lower().replace(" ", ""):
                 hidden = True
-        stack.append((tag, number, kind, hidden))
+        stack.append((tag, number, _kind(tag, " ".join(names)), hidden))
         silent += hidden
     if not silent:
         parts.append(html[at:])
         close()
+    _place(blocks)
     return blocks
 
 

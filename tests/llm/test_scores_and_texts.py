@@ -70,6 +70,16 @@ def test_main_text():
     assert main_text("<main>" + "".join(f"<p>{x}</p>" for x in many) + "</main>") == " ".join(many)
 
 
+def test_main_text_on_ordinary_markup():
+    story = "The valley was quiet after the storm had passed, and nobody spoke."
+    aside = "<div class='sidebar-left'>Most read this week: ten things to know.</div>"
+    said = "<section class=comments>" + "<p>I was there and saw it all myself.</p>" * 9 + "</section>"
+    for page in (f"<article class='post category-privacy'><p>{story}</p></article>{said}", f"<div class='page has-sidebar'><article><p>{story}</p></article>{aside}</div>",
+                 f"<div class='layout sidebar'><p>{story}</p><p>{story}</p></div>".replace(f"<p>{story}</p>", "", 1), f"<main><p hidden>x<p>{story}</main>",
+                 f"<article><p>{story.replace('valley', '<a href=/wiki/hidden-valley title=hidden>valley</a>')}</p></article>"):
+        assert main_text(page) == story
+
+
 def test_minimum_cut_is_minimal():
     rng = random.Random(2)
     for _ in range(60):
