@@ -1,9 +1,11 @@
 """Personal data replaced by surrogates of the same type, with DataFrame functions only.
 
 Mail addresses, network addresses, phone, card and social security numbers, access keys and names after a
-title are found by one pattern. Every distinct entity gets one surrogate for the whole corpus, drawn from a
+title are found by one pattern. A name found so is replaced wherever else it stands in the same text, as a
+capitalised word with or without a title. Every distinct entity gets one surrogate for the whole corpus, drawn from a
 keyed digest, so mentions of one entity still refer to one entity and the key's holder can repeat the
-run. A surrogate keeps type, length and separators, and a name keeps script and gender. Surrogates
+run. A surrogate keeps type, length and separators, and a name keeps script, and gender where all its titles
+agree on one. Surrogates
 are checked against each other and against all entities found; on a collision a further one is drawn.
 """
 
@@ -25,6 +27,10 @@ PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!
 KEY = r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|(?:AKIA|ghp_|sk-|pk-|xox[abp]-)[A-Za-z0-9_-]{12,})(?![A-Za-z0-9])"
 NAMED = rf"(?<!\p{{L}})(?:{FEMALE}|{MALE}|{EITHER})\.?(?: {_NAME}){{1,3}}"
 ENTITY = "|".join([MAIL, NETWORK, SOCIAL, CARD, PHONE, KEY, NAMED])
+#: entities and all capitalised words; a word ends where an entity begins
+ENTITY_OR_WORD = rf"{ENTITY}|(?<!\p{{L}})\p{{Lu}}(?:(?!{ENTITY})[\p{{L}}'’-]){{1,30}}"
+#: what may follow a name within a word
+TAIL = "(['’][sS]|['’-]+)$"
 
 #: syllables and endings (woman, man, either) from which names are made
 LATIN = ["ba be bo da de do fa fe ga ge ka ke ko la le li lo ma me mi mo na ne no ra re ri ro sa se ta te".split(), ["lina", "nia", "rissa", "tte"], ["nard", "rik", "ton", "vin"], ["ber", "ley", "man", "sen"]]
@@ -50,12 +56,12 @@ def _name(kind: Column, value: Column, stream: Column, draw: Column) -> Column:
         pick = lambda words, at, n: F.get(words, F.pmod(_byte(stream, at), F.lit(n)))
         body = F.array_join(F.transform(F.sequence(F.lit(0), 1 + draw), lambda i: pick(syllables, i, len(parts[0]))), "")
         end = F.when(kind == "woman", pick(endings[0], F.lit(50), 4)).when(kind == "man", pick(endings[1], F.lit(50), 4)).otherwise(pick(endings[2], F.lit(50), 4))
-        return F.initcap(F.concat(body, end))
+        return F.concat(body, end)
     return F.when(value.rlike(r"\p{IsCyrillic}"), made(CYRILLIC)).otherwise(made(LATIN))
 
 
 def surrogate(kind: Column, value: Column, key: str, draw: Column) -> Column:
-    """The surrogate of an entity at its given draw; a later draw gives another one."""
+    """The surrogate of an entity at its given draw; a later draw gives another one. Names are in lower case."""
     digest = lambda part: F.sha2(F.concat_ws("|", F.lit(key), kind, value, draw.cast("string"), F.lit(part)), 256)
     stream = F.concat(digest("a"), digest("b"))
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (1 + F.pmod(_byte(stream, i), F.lit(254))).cast("string")), ".")
@@ -87,32 +93,47 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     """One row per document: its id, the text with surrogates, and n_replaced.
 
     Null texts stay null. Rows may repeat, share an id or have none. Numbers that differ only in separators
-    are one entity, as are mail addresses that differ in case. Other columns are not read.
+    are one entity, as are mail addresses and names that differ in case. n_replaced counts a title with its
+    names as one. Other columns are not read.
     """
     text = F.col("text")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     keyed = rows.withColumns({"k1": F.xxhash64("id", "text"), "k2": F.xxhash64("text", F.lit(1))})
-    marked = keyed.select("k1", "k2", F.posexplode(F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))).alias("at", "found"))
-    found = F.col("found")
+    pattern = F.when(text.rlike(NAMED), F.lit(ENTITY_OR_WORD)).otherwise(F.lit(ENTITY))
+    marked = keyed.select("k1", "k2", F.posexplode(F.regexp_extract_all(text, pattern, F.lit(0))).alias("at", "found"))
+    found, mention = F.col("found"), F.col("mention")
     title = F.regexp_replace(F.substring_index(found, " ", 1), r"\.$", "")
     kind = (F.when(found.contains("@"), "mail").when(found.rlike(f"^(?:{NETWORK})$"), "network")
             .when(found.rlike(r"^[\d+(][\d ().-]*$") & (F.length(found) < 32), "number").when(found.rlike(f"^(?:{KEY})$"), "key")
+            .when(~found.contains(" "), "word")
             .when(title.rlike(f"^(?:{FEMALE})$"), "woman").when(title.rlike(f"^(?:{MALE})$"), "man").otherwise("either"))
-    named = F.col("kind").isin("woman", "man", "either")  # each name after the title is an entity
-    parts = F.when(named, F.slice(F.split("found", " "), 2, 9)).otherwise(F.array("found"))
-    plain = F.when(F.col("kind") == "number", F.regexp_replace("mention", r"\D", "")).when(F.col("kind") == "mail", F.lower("mention")).otherwise(F.col("mention"))
+    titled = F.col("kind").isin("woman", "man", "either")  # each name after the title is an entity
+    parts = F.when(titled, F.slice(F.split("found", " "), 2, 9)).otherwise(F.array("found"))
+    bare = F.regexp_replace(mention, TAIL, "")
+    plain = (F.when(F.col("kind") == "number", F.regexp_replace(mention, r"\D", "")).when(F.col("kind") == "mail", F.lower(mention))
+             .when(titled | (F.col("kind") == "word"), F.lower(bare)).otherwise(mention))
     mentions = (marked.dropDuplicates(["k1", "k2", "at"]).withColumn("kind", kind)
-                .select("k1", "k2", "at", "kind", F.when(named, F.concat(F.substring_index("found", " ", 1), F.lit(" "))).otherwise("").alias("title"),
+                .select("k1", "k2", "at", "kind", F.when(titled, F.concat(F.substring_index("found", " ", 1), F.lit(" "))).otherwise("").alias("title"),
                         F.posexplode(parts).alias("part", "mention")).withColumn("value", plain).checkpoint())
-    chosen = mentions.join(assign_surrogates(mentions, key), ["kind", "value"])
+    names, words = mentions.where(titled), mentions.where("kind = 'word'")
+    woman, man = F.max(F.col("kind") == "woman"), F.max(F.col("kind") == "man")
+    genders = names.groupBy("value").agg(F.when(woman & ~man, "woman").when(man & ~woman, "man").otherwise("either").alias("kind"))
+    others = mentions.where(~titled & (F.col("kind") != "word"))
+    given = assign_surrogates(others.select("kind", "value").union(genders.select("kind", "value")), key)
+    in_text = names.select("k1", "k2", "value").distinct()
+    entities = others.union(names.union(words.join(in_text, ["k1", "k2", "value"], "left_semi").select(mentions.columns)).withColumn("kind", F.lit("name")))
+    chosen = entities.join(given.withColumn("kind", F.when(titled, "name").otherwise(F.col("kind"))), ["kind", "value"])
     laid_out = F.aggregate(F.split("mention", ""), F.struct(F.lit("").alias("out"), F.lit(1).alias("i")), lambda a, c: F.when(
         c.between("0", "9"), F.struct(F.concat(a["out"], F.substring(F.col("surrogate"), a["i"], F.lit(1))).alias("out"), (a["i"] + 1).alias("i")))
         .otherwise(F.struct(F.concat(a["out"], c).alias("out"), a["i"].alias("i"))))["out"]
-    put = F.when(F.col("kind") == "number", laid_out).otherwise(F.col("surrogate"))
+    cased = F.when(bare == F.upper(bare), F.upper("surrogate")).otherwise(F.initcap("surrogate"))
+    put = (F.when(F.col("kind") == "number", laid_out).when(F.col("kind") == "name", F.concat(cased, F.regexp_extract(mention, TAIL, 1)))
+           .otherwise(F.col("surrogate")))
     whole = chosen.groupBy("k1", "k2", "at", "title").agg(F.sort_array(F.collect_list(F.struct("part", put.alias("put")))).alias("names"))
-    by_text = whole.groupBy("k1", "k2").agg(F.sort_array(F.collect_list(F.struct(
-        "at", F.concat("title", F.array_join("names.put", " ")).alias("put")))).alias("puts"))
-    pieces = F.zip_with(F.split("text", ENTITY, -1), F.concat(F.col("puts.put"), F.array(F.lit(""))), lambda a, b: F.concat(a, b))
+    replaced = whole.select("k1", "k2", "at", F.concat("title", F.array_join("names.put", " ")).alias("put"), F.lit(1).alias("new"))
+    same = words.join(in_text, ["k1", "k2", "value"], "left_anti").select("k1", "k2", "at", mention.alias("put"), F.lit(0).alias("new"))
+    by_text = replaced.union(same).groupBy("k1", "k2").agg(F.sort_array(F.collect_list(F.struct("at", "put"))).alias("puts"), F.sum("new").alias("n"))
+    pieces = F.zip_with(F.split("text", pattern, -1), F.concat(F.col("puts.put"), F.array(F.lit(""))), lambda a, b: F.concat(a, b))
     return keyed.join(by_text, ["k1", "k2"], "left").select(
         F.col("id").alias(id_col), F.when(F.col("puts").isNull(), text).otherwise(F.array_join(pieces, "")).alias("text"),
-        F.coalesce(F.size("puts"), F.lit(0)).alias("n_replaced"))
+        F.coalesce(F.col("n").cast("int"), F.lit(0)).alias("n_replaced"))

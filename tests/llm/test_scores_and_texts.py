@@ -150,6 +150,17 @@ def test_personal_data(spark):
     assert replace_personal_data(docs.limit(0), "secret").count() == 0
 
 
+def test_further_mentions_of_a_name(spark):
+    # Made-up people and a made-up key.
+    rows = [(1, "Dr. Alice Johnson called. Johnson said that JOHNSON'S Key-sk-abcdefghijkl1234 was Alice’s, and Ms Johnson left."), (2, "Johnson Street is long.")]
+    got = {r["doc_id"]: r for r in replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "secret").collect()}
+    words = got[1]["text"].split()
+    first, last = words[1], words[2]
+    assert got[1]["text"] == f"Dr. {first} {last} called. {last} said that {last.upper()}'S {words[8]} was {first}’s, and Ms {last} left."
+    assert {first, last}.isdisjoint({"Alice", "Johnson"}) and words[8].startswith("Key-sk-") and "abcdef" not in words[8]
+    assert got[1]["n_replaced"] == 6 and tuple(got[2]) == (2, rows[1][1], 0)
+
+
 def test_benchmark_leaks(spark):
     asked = "A train leaves the old station at 60 km per hour and another one follows it after 3 hours at 90 km per hour when do they meet"
     changed = asked.replace("60", "40").replace("3", "2").replace("90", "70")
