@@ -7,7 +7,8 @@ Only a small part of all windows goes through a shuffle. The smallest hash among
 window is its anchor: equal windows have equal anchors, and neighbouring windows mostly share one. Anchors
 that occur at one place in the corpus clear all their windows. The hashes of the other windows are then
 reduced to their first places. Both steps are counts and minima that Spark aggregates before it shuffles,
-so a passage in a third of all documents is as cheap as any other.
+so a passage in a third of all documents is as cheap as any other. Rows are first written to a table with a
+number for each, by which the results come back to them; ids only order the occurrences.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidlens.llm.storage import stored
 from bidlens.llm.words import Words, byte_slices, window_hashes, window_starts, words_of
 
 ANCHOR = 8
-_NO_ID = -(1 << 63)
 
 
 def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,8 +67,8 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """One row per document: its id, n_words, n_removed and kept_text, the words that stay.
 
     Words are runs without ASCII white space; kept ones are joined by one space. Null and empty texts have
-    no words. Rows without an id count as the earliest. Ids should be unique: rows that share one count
-    as one place, so that a window in both may stay in both. Other columns are not read.
+    no words. Rows without an id count as the earliest. Rows that share an id, or have none, are ordered as
+    they are stored. Other columns are not read.
     """
     return _judged(docs, id_col, text_col, window, "kept_text string")
 
@@ -80,8 +81,8 @@ def repeated_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def _judged(docs: DataFrame, id_col: str, text_col: str, window: int, output: str) -> DataFrame:
     if window < 2 * ANCHOR:
         raise ValueError(f"a window needs {2 * ANCHOR} words at least")
-    texts = (docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"), F.col(text_col).cast("string").alias("text"))
-             .repartition("id"))
+    texts = stored(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+                   .withColumn("row", F.monotonically_increasing_id()), "numbered_texts")
 
     def slices(batches):
         for whole in batches:
@@ -94,13 +95,13 @@ def _judged(docs: DataFrame, id_col: str, text_col: str, window: int, output: st
             _, _, _, doc, anchor, runs = _distinct_anchors(words, window)
             at = np.arange(len(doc)) - np.searchsorted(doc, doc)
             twice = _several_places(words, window, doc, anchor, runs)
-            yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), batch["id"].take(pa.array(doc)),
-                                              pa.array(at.astype(np.int32)), pa.array(twice)], ["anchor", "id", "at", "twice"])
+            yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), batch["row"].take(pa.array(doc)),
+                                              pa.array(at.astype(np.int32)), pa.array(twice)], ["anchor", "row", "at", "twice"])
 
-    once = (texts.mapInArrow(anchors, "anchor long, id long, at int, twice boolean").groupBy("anchor")
-            .agg(F.count("*").alias("n"), F.max("twice").alias("twice"), F.min("id").alias("id"), F.min("at").alias("at"))
-            .where("n = 1 and not twice").groupBy("id").agg(F.collect_list("at").alias("clear")))
-    marked = texts.join(once, "id", "left")
+    once = (texts.mapInArrow(anchors, "anchor long, row long, at int, twice boolean").groupBy("anchor")
+            .agg(F.count("*").alias("n"), F.max("twice").alias("twice"), F.min("row").alias("row"), F.min("at").alias("at"))
+            .where("n = 1 and not twice").groupBy("row").agg(F.collect_list("at").alias("clear")))
+    marked = texts.join(once, "row", "left")
 
     def open_windows(batch: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Windows whose anchor occurs elsewhere too: their first word and their document."""
@@ -118,11 +119,11 @@ def _judged(docs: DataFrame, id_col: str, text_col: str, window: int, output: st
             words = words_of(batch["text"])
             start, doc = open_windows(batch, words)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(window_hashes(words.hash, window)[start].view(np.int64)), batch["id"].take(pa.array(doc)),
-                 pa.array((start - words.first[doc]).astype(np.int32))], ["window", "id", "start"])
+                [pa.array(window_hashes(words.hash, window)[start].view(np.int64)), batch["id"].take(pa.array(doc)), batch["row"].take(pa.array(doc)),
+                 pa.array((start - words.first[doc]).astype(np.int32))], ["window", "id", "row", "start"])
 
-    firsts = (marked.mapInArrow(windows, "window long, id long, start int").groupBy("window")
-              .agg(F.min(F.struct("id", "start")).alias("p")).groupBy("p.id").agg(F.collect_list("p.start").alias("firsts")))
+    firsts = (marked.mapInArrow(windows, "window long, id long, row long, start int").groupBy("window")
+              .agg(F.min(F.struct("id", "row", "start")).alias("p")).groupBy("p.row").agg(F.collect_list("p.start").alias("firsts")))
 
     def rewrite(batches):
         for batch in slices(batches):
@@ -146,5 +147,5 @@ def _judged(docs: DataFrame, id_col: str, text_col: str, window: int, output: st
                 [batch["id"], pa.array(np.diff(words.first)), pa.array(np.diff(total)), pa.array(result, pa.string())],
                 ["id", "n_words", "n_removed", output.split()[0]])
 
-    judged = marked.join(firsts, "id", "left").mapInArrow(rewrite, f"id long, n_words long, n_removed long, {output}")
-    return judged.withColumn("id", F.when(F.col("id") != _NO_ID, F.col("id"))).withColumnRenamed("id", id_col)
+    judged = marked.join(firsts, "row", "left").mapInArrow(rewrite, f"id long, n_words long, n_removed long, {output}")
+    return judged.withColumnRenamed("id", id_col)

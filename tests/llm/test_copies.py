@@ -98,6 +98,16 @@ def test_repeated_passages(spark, corpus, window):
     assert got == want and sum(n for _, n, _ in want.values()) > 500
 
 
+@pytest.mark.parametrize("shared", [None, 7])
+def test_repeated_passages_of_rows_that_share_an_id(spark, shared):
+    new = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    passage, long, short = new("p", 30), new("a", 900), new("b", 25)
+    rows = [(shared, long), (shared, short), (shared, f"{short} end"), (8, passage), (9, f"{passage} {new('c', 5)}")]
+    got = remove_repeated(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r[0] or 0, r["kept_text"]) for r in got) == sorted(
+        [(shared or 0, long), (shared or 0, short), (shared or 0, "end"), (8, passage), (9, new("c", 5))])
+
+
 def test_odd_tables(spark):
     empty = _frame(spark, [(1, "a")]).where("doc_id = 2")
     for job in (similar_groups, exact_groups, repeated_digests):
