@@ -16,6 +16,8 @@ from bidlens.llm.similarity_join import similar_groups
 from bidlens.llm.storage import join_numbers, stored
 from bidlens.llm.surrogates import replace_personal_data
 from bidlens.llm.toxicity import toxicity_scores
+from bidlens.llm.vector_codes import vector_codes as coded_vectors
+from bidlens.llm.vector_search import most_similar
 from bidlens.sources.tables import read_table
 
 
@@ -72,3 +74,14 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain questions of the benchmark, also with other numbers or names."""
     return contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most similar vectors to every fiftieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return most_similar(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as 16 codebook entries, with the error of the code."""
+    return coded_vectors(read_table(spark, data_dir, "embeddings"))
