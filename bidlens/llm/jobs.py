@@ -10,6 +10,7 @@ from bidlens.llm.exact_dedup import exact_groups
 from bidlens.llm.main_text import extract_pages
 from bidlens.llm.mixing import mixed
 from bidlens.llm.perspectives import perspectives
+from bidlens.llm.phrases import phrases
 from bidlens.llm.quality import quality_scores
 from bidlens.llm.repeated_spans import repeated_digests
 from bidlens.llm.similarity_join import similar_groups
@@ -85,3 +86,8 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector as 16 codebook entries, with the error of the code."""
     return coded_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def strong_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return phrases(read_table(spark, data_dir, "documents"))

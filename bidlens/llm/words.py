@@ -94,8 +94,11 @@ def _piece_ends(data: np.ndarray, rows: np.ndarray) -> list[int]:
     return ends
 
 
-def words_of(column: pa.Array, lower: bool = False) -> Words:
-    """Hash every word of a text column; ``lower`` takes A-Z as a-z."""
+def words_of(column: pa.Array, lower: bool = False, apart: np.ndarray = _SPACE) -> Words:
+    """Hash every word of a text column; ``lower`` takes A-Z as a-z.
+
+    ``apart`` says for each of the 256 bytes whether it separates words; it must say so of white space.
+    """
     data, rows = column_bytes(column)
     table = _LOWER if lower else _BYTE
     starts, ends, hashes, at = [], [], [], 0
@@ -103,7 +106,7 @@ def words_of(column: pa.Array, lower: bool = False) -> Words:
         piece = data[at:to]
         inside = np.empty(len(piece) + 2, bool)
         inside[0] = inside[-1] = False
-        np.logical_not(_SPACE[piece], out=inside[1:-1])
+        np.logical_not(apart[piece], out=inside[1:-1])
         begin = inside[1:] & ~inside[:-1]
         stop = inside[:-1] & ~inside[1:]
         cuts = rows[np.searchsorted(rows, at, "right") : np.searchsorted(rows, to, "left")] - at

@@ -4,11 +4,12 @@ import hashlib
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from bidlens.llm.vector_codes import vector_codes
-from bidlens.llm.vector_search import most_similar
+from bidlens.llm.vector_search import Shard, most_similar
 
 SCHEMA = "vec_id long, embedding array<float>, label int, id string, vector string, shard int, block int, rank int, score int, code int, key int"
 
@@ -29,7 +30,7 @@ def _vectors(size=16, n=700, seed=5, spread=0.3):
 
 def _whole(rows):
     ok = lambda v: v is not None and all(x is not None and math.isfinite(x) for x in v)
-    single = lambda x: __import__("numpy").float32(x).item()
+    single = lambda x: np.float32(x).item()
     return {i: ([math.floor(256 * single(x)) for x in v], label) for i, v, label in rows if ok(v)}
 
 
@@ -55,8 +56,23 @@ def test_search_finds_the_best(spark, spread):
                                                              [s for *_, s in sorted(expected)]))
 
 
+@pytest.mark.parametrize("kind", [np.float64, object])
+@pytest.mark.parametrize("zeros", [0, 0.9])
+def test_only_competitive_vectors_are_probed(monkeypatch, kind, zeros):
+    monkeypatch.setattr("bidlens.llm.vector_search.POSTINGS", 50)
+    monkeypatch.setattr("bidlens.llm.vector_search.PROBES", 3)
+    rng = np.random.default_rng(3)
+    vectors = np.floor(rng.normal(0, 30, (900, 24)) * (rng.random((900, 24)) >= zeros)).astype(np.int64)
+    vectors[100:180] = vectors[7]  # ties
+    ids = rng.permutation(900)
+    shard = Shard(ids, vectors.astype(kind))
+    for q in range(0, 900, 30):
+        scores = sorted((-int(s), int(i)) for s, i in zip(vectors @ vectors[q], ids) if i != ids[q])
+        assert shard.best(vectors[q].astype(kind), 5, ids[q]) == [(-s, i) for s, i in scores[:5]]
+
+
 def test_search_over_several_blocks(spark, monkeypatch):
-    for name, size in (("SHARD", 60), ("QUERIES", 20), ("POSTINGS", 16), ("PROBES", 3)):
+    for name, size in (("SHARD", 60), ("QUERIES", 20)):
         monkeypatch.setattr(f"bidlens.llm.vector_search.{name}", size)
     rows = _vectors(seed=6)
     df, whole = _frame(spark, rows), _whole(rows)
@@ -106,7 +122,7 @@ def test_codes_name_the_nearest_entries(spark, size, spread, entries):
 def test_codes_of_odd_tables(spark):
     rows = [(3, [0.5, 1.0, -2.0], 1), (3, [0.5, 1.0, -2.0], 1), (3, [0.1, 1.0], None), (None, [4.0, 4.0, 4.0, 4.0], None)]
     found = vector_codes(_frame(spark, rows), parts=2, entries=2)
-    whole = [(i, ([math.floor(256 * x) for x in map(lambda x: __import__("numpy").float32(x).item(), v)] + [0] * 4)[:4], label) for i, v, label in rows]
+    whole = [(i, ([math.floor(256 * x) for x in map(lambda x: np.float32(x).item(), v)] + [0] * 4)[:4], label) for i, v, label in rows]
     assert sorted((str(r[0]), *r[1:]) for r in found.collect()) == _coded(whole, 2, 2, 2)
     assert vector_codes(_frame(spark, rows).where("vec_id = 9")).collect() == []
 
