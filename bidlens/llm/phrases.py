@@ -27,7 +27,7 @@ from bidlens.llm.words import Words, byte_slices, mix, words_of
 from bidlens.operators.frequency import hot_keys, salted_join
 
 LONGEST = 4  #: words of the longest phrase
-WAITING = 1 << 21  #: sequences that a task adds up before it passes them on
+WAITING = 1 << 19  #: sequences that a task adds up before it passes them on
 FILTER = 1 << 23  #: frequent pairs that tasks hold to skip longer sequences; with more, none are skipped
 _STEP = np.uint64(0xD1342543DE82EF95)
 _BREAKS = b".,;:!?\n\v\f\r"
@@ -112,8 +112,8 @@ def _weights(texts: DataFrame, sizes: range, known: np.ndarray | None) -> DataFr
 
         def passed_on():
             first, rest, size, n = _added_up(*map(np.concatenate, zip(*waiting)))
-            for at in range(0, len(n), 1 << 17):
-                part = slice(at, at + (1 << 17))
+            for at in range(0, len(n), 1 << 16):
+                part = slice(at, at + (1 << 16))
                 yield pa.RecordBatch.from_arrays([pa.array(first[part].view(np.int64)), pa.array(rest[part].view(np.int64)),
                                                   pa.array(size[part]), pa.array(n[part])], ["first", "rest", "size", "n"])
 
