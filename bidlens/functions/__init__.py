@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from bidlens.lookups import (
     CLICK_WEIGHT_RATIO,
+    FIRST_SECOND,
     FRENCH_CARRIER_CODES,
     FRENCH_MCC_PREFIX,
     INTEREST_VOCABULARY,
+    LAST_SECOND,
+    MILLISECONDS_FROM,
 )
 
 
@@ -70,11 +73,25 @@ def hour_of_day(c, tz: str = "UTC") -> Column:
 
 
 def window_start_utc(c, seconds: int = 3600) -> Column:
-    """Start of the aligned UTC window of ``seconds`` that contains an epoch-seconds value."""
+    """Start, in epoch seconds, of the aligned UTC window of ``seconds`` that contains an epoch-seconds value.
+
+    A whole number, as a timestamp column can't hold every such time: -1 gives -3600 for hours.
+    """
+    c = _col(c)
+    return F.try_subtract(c, F.pmod(c, F.lit(seconds).cast("bigint")))
+
+
+def event_seconds(c, milliseconds_from: int = MILLISECONDS_FROM) -> Column:
+    """Epoch seconds, with values from ``milliseconds_from`` on read as milliseconds and rounded down."""
+    c = _col(c).cast("bigint")
+    return F.when(c >= F.lit(milliseconds_from), F.call_function("div", c, F.lit(1000))).otherwise(c)
+
+
+def event_date_utc(c) -> Column:
+    """UTC date of an epoch-seconds value; null outside the years 1 to 9999."""
     c = _col(c)
-    start = c - F.pmod(c, F.lit(seconds))
-    # A timestamp holds 64-bit microseconds; a time beyond them has no window.
-    return F.when(F.abs(start) < F.lit(9_000_000_000_000), F.timestamp_seconds(start))
+    day = F.floor(F.when(c.between(FIRST_SECOND, LAST_SECOND), c) / F.lit(86400)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), day)
 
 
 def interest_tokens(c) -> Column:

@@ -45,3 +45,8 @@ LR_REG_PARAM = 0.0275             # L2 strength of the main logistic model
 LR_THRESHOLD = 0.4955             # click when the probability is above this
 LR_MAX_ITER = 1000
 SCALED_LR_REG_PARAM = 0.3         # L2 strength of the standardised-index logistic model
+
+# Event times.
+MILLISECONDS_FROM = 100_000_000_000   # larger event times are milliseconds, not seconds
+FIRST_SECOND = -62_135_596_800        # 0001-01-01 00:00:00 UTC in epoch seconds
+LAST_SECOND = 253_402_300_799         # 9999-12-31 23:59:59 UTC

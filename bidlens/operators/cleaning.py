@@ -145,6 +145,14 @@ class CleaningStatistics:
                 s.bidfloor_mean, s.bidfloor_count = float(r["mean"]), int(r["count"])
         return s
 
+    @property
+    def floor_fill(self) -> float:
+        """The mean floor with ten significant digits, which fills missing floors.
+
+        A filled floor is a category value, so its text must not depend on how the mean was summed.
+        """
+        return float(f"{self.bidfloor_mean:.10g}")
+
     def rows(self) -> list[tuple]:
         out = [("os_kept", v, n, None) for v, n in sorted(self.os_kept.items())]
         if self.network_mode is not None:
@@ -241,7 +249,7 @@ def apply_cleaning(df: DataFrame, stats: CleaningStatistics, tz: str = "UTC",
         clean_network_column("network", stats.network_mode).alias("network"),
         F.col("appOrSite").cast("string").alias("appOrSite"),
         hour_of_day(F.col("timestamp").cast("bigint"), tz).alias("timestamp"),
-        impute_mean_column("bidfloor", stats.bidfloor_mean).alias("bidfloor"),
+        impute_mean_column("bidfloor", stats.floor_fill).alias("bidfloor"),
         size_text("size").alias("size"),
         interest_tokens("interests").alias("interests"),
         label_col.alias("label"),

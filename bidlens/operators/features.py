@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.lookups import INTEREST_VOCABULARY
+from bidlens.operators.frequency import hot_keys, salted_join
 from bidlens.operators.ordered import running_totals
 from bidlens.operators.profiling import stack_columns
 from bidlens.schema import FEATURES
@@ -30,6 +31,9 @@ INDEX_SUFFIX = "_idx"
 ONEHOT_SUFFIX = "_vec"
 INTERESTS_VECTOR = "interests_vec"
 
+# A feature's dictionary is broadcast up to this many values (some 50 MB).
+BROADCAST_VALUES = 1_000_000
+
 
 # Category text is indexed with this prefix: Spark ML names one-hot slots after the
 # category labels and rejects an empty name, while the empty string is a real value
@@ -117,6 +121,28 @@ def string_index_table(cleaned: DataFrame, columns=FEATURES) -> DataFrame:
     return indexed.unionByName(nulls)
 
 
+def with_indices(cleaned: DataFrame, columns=FEATURES) -> tuple[DataFrame, dict[str, int]]:
+    """Add each feature's ``string_index_table`` index to the rows, and return the number of values per feature.
+
+    ``cleaned`` has its features as text (see ``as_text``). Null values get index n. The dictionaries stay
+    distributed: only their sizes reach the driver. A dictionary is broadcast if it is counted to be small,
+    otherwise rows and dictionary are shuffled on the value, the rows of frequent values spread over many tasks.
+    """
+    table = string_index_table(cleaned, columns).checkpoint(eager=True)
+    sizes = {r["feature"]: int(r["index"]) for r in table.where(F.col("value").isNull()).collect()}
+    rows = cleaned
+    for c in columns:
+        own = table.where((F.col("feature") == c) & F.col("value").isNotNull())
+        values = own.select(category_text("value").alias(c), F.col("index").alias(c + INDEX_SUFFIX))
+        if sizes.get(c, 0) <= BROADCAST_VALUES:
+            rows = rows.join(F.broadcast(values), c, "left")
+        else:
+            counts = own.select(category_text("value").alias(c), F.col("n_rows").alias("n"))
+            rows = salted_join(rows, values, c, "left", hot_keys(counts, c))
+        rows = rows.withColumn(c + INDEX_SUFFIX, F.coalesce(F.col(c + INDEX_SUFFIX), F.lit(float(sizes.get(c, 0)))))
+    return rows, sizes
+
+
 def dense_array(vector_col: str) -> F.Column:
     """An ML vector column as array<double>."""
     return vector_to_array(F.col(vector_col), "float64")

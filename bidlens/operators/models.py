@@ -8,6 +8,9 @@ is the model itself (category labels, coefficients, tree), never the rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes
@@ -90,8 +93,27 @@ def decision_tree(seed: int = 11) -> Pipeline:
                             vi, pca, dt])
 
 
+@contextmanager
+def cached(*frames: DataFrame) -> Iterator[list[DataFrame]]:
+    """Keep frames in memory, or on disk where that is full, while several models read them.
+
+    What is computed from them must be written or collected before the end.
+    """
+    kept = [f.persist(StorageLevel.MEMORY_AND_DISK) for f in frames]
+    try:
+        yield kept
+    finally:
+        for f in kept:
+            f.unpersist()
+
+
 def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
-    """Fit a pipeline whose last stage is an iterative estimator.
+    """Fit a pipeline whose last stage is an iterative estimator (see ``fit_each``)."""
+    return fit_each(pipeline, train, [{}])[0]
+
+
+def fit_each(pipeline: Pipeline, train: DataFrame, settings: Sequence[dict[str, object]]) -> list[PipelineModel]:
+    """Fit a pipeline once for each of ``settings``, which are parameters of its last stage by name.
 
     The feature stages are fitted first; the rows they produce are persisted with only
     the columns the estimator reads (memory, then disk), so every solver iteration reads
@@ -106,12 +128,9 @@ def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
     cols = [estimator.getFeaturesCol(), estimator.getLabelCol()]
     if estimator.hasParam("weightCol") and estimator.isDefined("weightCol") and estimator.getOrDefault("weightCol"):
         cols.append(estimator.getOrDefault("weightCol"))
-    rows = features.transform(train).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = estimator.fit(rows)
-    finally:
-        rows.unpersist()
-    return PipelineModel(stages=features.stages + [model])
+    with cached(features.transform(train).select(*cols)) as (rows,):
+        models = [estimator.copy({estimator.getParam(k): v for k, v in s.items()}).fit(rows) for s in settings]
+    return [PipelineModel(stages=features.stages + [m]) for m in models]
 
 
 def predictions(model: PipelineModel, rows: DataFrame, keep=("impid",)) -> DataFrame:

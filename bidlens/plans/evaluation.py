@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidlens.operators import calibration
 from bidlens.operators import metrics as M
 from bidlens.sources.tables import read_table
 
@@ -91,6 +92,11 @@ def approx_area_under_roc(spark: SparkSession, data_dir: str, bins: int = 1000)
     return M.approx_area_under_roc(_scores(spark, data_dir).select("model", "score", "label"), bins=bins)
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The true click probability that each distinct score of a model stands for."""
+    return calibration.calibrate_scores(_scores(spark, data_dir).select("model", "score", "label"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # What each job returns, over a view named holdout_scores.
 

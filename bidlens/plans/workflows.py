@@ -11,8 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.lookups import DEFAULT_MIN_COUNT
-from bidlens.plans.scoring import score_messages, train_from_frame
+from bidlens.plans.scoring import (
+    load_calibration,
+    load_click_model,
+    probabilities,
+    score_messages,
+    score_with_both_statistics,
+    train_from_frame,
+)
 from bidlens.session import data_key, fresh_dir, job_dir
+from bidlens.sources.json_lines import parse_payloads
 from bidlens.sources.tables import read_table
 
 
@@ -87,3 +95,20 @@ def score_impressions(spark: SparkSession, data_dir: str, model_dir: str | None
     output_dir = output_dir or fresh_dir(spark, "score_impressions", data_key(data_dir))
     return score_messages(spark, read_table(spark, data_dir, "score_requests"), model_dir, output_dir,
                           overwrite=fresh)
+
+
+def _parsed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_payloads(read_table(spark, data_dir, "score_requests").select("msg_offset", "payload"))
+
+
+def score_with_batch_statistics(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Request labels under cleaning statistics of the batch itself, beside those under the saved statistics."""
+    model, saved = load_click_model(spark, model_dir or saved_click_model(spark, data_dir))
+    return score_with_both_statistics(_parsed_requests(spark, data_dir), model, saved)
+
+
+def predict_click_probability(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """A true click probability for each request, to bid with."""
+    model_dir = model_dir or saved_click_model(spark, data_dir)
+    model, stats = load_click_model(spark, model_dir)
+    return probabilities(_parsed_requests(spark, data_dir), model, stats, load_calibration(model_dir))

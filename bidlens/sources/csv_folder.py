@@ -24,12 +24,18 @@ def _null_mark() -> str:
 
 
 def plain_number(c: Column) -> Column:
-    """A double as its shortest round-trip decimal without an exponent, within 20 digits before and
-    18 after the point; other values as Spark casts them."""
-    exact = c.try_cast("decimal(38,18)")
-    plain = F.regexp_replace(F.regexp_replace(exact.cast("string"), "0+$", ""), r"\.$", ".0")
+    """A double as its shortest round-trip decimal without an exponent; other values as Spark casts them.
+
+    1.25E10 becomes 12500000000.0 and 1.0E-5 becomes 0.00001: the point is moved within the text.
+    """
     text = c.cast("string")
-    return F.when(text.contains("E") & (exact.cast("double") == c), plain).otherwise(text)
+    sign, lead, rest, power = (F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i) for i in range(1, 5))
+    digits = F.concat(lead, F.when(rest != "0", rest).otherwise(F.lit("")))
+    places = power.try_cast("int")
+    large = F.concat(F.rpad(F.substring(digits, F.lit(1), places + 1), places + 1, "0"), F.lit("."),
+                     F.when(F.length(digits) > places + 1, F.substring(digits, places + 2, F.length(digits))).otherwise(F.lit("0")))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -places - 1), digits)
+    return F.when(places.isNull(), text).otherwise(F.concat(sign, F.when(places > 0, large).otherwise(small)))
 
 
 def _flat(df: DataFrame) -> DataFrame:

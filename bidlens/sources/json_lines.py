@@ -39,7 +39,29 @@ def single_json_value(c: Column) -> Column:
 def _holds_structure(payload: Column, name: str) -> Column:
     """Whether a text field was given an object or an array, whose JSON text the parser would keep."""
     kind = F.schema_of_variant(F.variant_get(F.try_parse_json(payload), f"$.{name}", "variant"))
-    return F.coalesce(F.col(f"_j.{name}").rlike(r"^[{\[]") & kind.rlike("^(OBJECT|ARRAY)"), F.lit(False))
+    return F.coalesce(F.when(F.col(f"_j.{name}").rlike(r"^[{\[]"), kind.rlike("^(OBJECT|ARRAY)")), F.lit(False))
+
+
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"-?\d[\d.eE+-]*+"
+
+
+def _nested(depth: int) -> str:
+    """Pattern of an object or array that holds up to ``depth`` further levels."""
+    inner = "|" + _nested(depth - 1) if depth else ""
+    return rf'[{{\[](?:[^"{{}}\[\]]++|{_STRING}{inner})*+[}}\]]'
+
+
+def _as_written(payload: Column, name: str) -> Column:
+    """A text field's value; a JSON number keeps the digits of the payload, where the parser would give 1.5 for 1.50.
+
+    Only values with a point or an exponent are looked up, among the members of the outermost object.
+    """
+    parsed = F.col(f"_j.{name}")
+    value = rf'(?:{_STRING}|[^"{{}}\[\],\s]++|{_nested(3)})'
+    member = rf'^\s*+\{{(?:\s*+{_STRING}\s*+:\s*+{value}\s*+,)*\s*+"{name}"\s*+:\s*+({_NUMBER})\s*+[,}}]'
+    written = F.regexp_extract(payload, member, 1)
+    return F.when(parsed.rlike(r"^-?\d+(\.\d+)?(E-?\d+)?$") & parsed.rlike("[.E]") & (written != ""), written).otherwise(parsed)
 
 
 def parse_payloads(messages: DataFrame, payload: str = "payload",
@@ -56,7 +78,8 @@ def parse_payloads(messages: DataFrame, payload: str = "payload",
     rows = messages.where(~is_blank(F.col(payload))).select(
         *keep, F.col(payload).alias("_payload"), single_json_value(F.col(payload)).alias("_one"), parsed)
     odd = {name: _holds_structure(F.col("_payload"), name) for name in _TEXT_FIELDS}
-    fields = [F.when(F.col("_one") & ~odd.get(name, F.lit(False)), F.col(f"_j.{name}")).alias(name) for name in PAYLOAD_COLUMNS]
+    fields = [F.when(F.col("_one") & ~odd[name], _as_written(F.col("_payload"), name)).alias(name) if name in odd
+              else F.when(F.col("_one"), F.col(f"_j.{name}")).alias(name) for name in PAYLOAD_COLUMNS]
     any_odd = reduce(lambda a, b: a | b, odd.values())
     corrupt = (F.when(F.col("_j").isNull() | ~F.col("_one") | any_odd, F.col("_payload"))
                .otherwise(F.col(f"_j.{CORRUPT}")))

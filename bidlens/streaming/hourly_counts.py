@@ -15,11 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bidlens.streaming import file_stream, read_latest_batch, run_to_end, with_trigger, write_batch
 
-OUTPUT_SCHEMA = "window_start timestamp, impressions bigint, clicks bigint"
+OUTPUT_SCHEMA = "window_start bigint, impressions bigint, clicks bigint"
 
 
 def hourly_click_counts(rows: DataFrame, seconds: int = 3600) -> DataFrame:
-    """Per aligned UTC window of event time: impressions and clicks (label true).
+    """Per aligned UTC window of event time, by its first epoch second: impressions and clicks (label true).
 
     Works on a batch or a streaming DataFrame. Rows without a timestamp are ignored;
     epoch values in milliseconds are still read as seconds.

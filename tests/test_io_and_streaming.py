@@ -102,13 +102,18 @@ def test_streaming_hourly_counts(spark, sf0001, scratch):
     src = os.path.join(scratch, "src")
     schema = _split_files(spark, f"{sf0001}/ad_impressions.parquet", src, 2)
     got = hourly_counts.run(spark, _as_files(src), schema, os.path.join(scratch, "o"), os.path.join(scratch, "c"))
-    raw = spark.read.parquet(f"{sf0001}/ad_impressions.parquet")
-    expected = hourly_counts.hourly_click_counts(raw)
-    def as_long(df):
-        return df.select(F.unix_seconds("window_start").alias("w"), "impressions", "clicks")
-
-    assert sorted(as_long(got).collect()) == sorted(as_long(expected).collect())
-    assert got.agg(F.sum("impressions")).first()[0] == raw.where(F.col("timestamp").isNotNull()).count()
+    expected = {}
+    for t, label in spark.read.parquet(f"{sf0001}/ad_impressions.parquet").select("timestamp", "label").collect():
+        if t is not None:
+            n, clicks = expected.get(t // 3600 * 3600, (0, 0))
+            expected[t // 3600 * 3600] = (n + 1, clicks + (label is True))
+    assert {r.window_start: (r.impressions, r.clicks) for r in got.collect()} == expected
+
+
+def test_hours_of_any_time(spark):
+    rows = [(10**13, True), (10**13 + 1, None), (-1, False), (0, True), (3599, True), (None, True), (2**62, False)]
+    got = hourly_counts.hourly_click_counts(spark.createDataFrame(rows, "timestamp long, label boolean"))
+    assert {tuple(r) for r in got.collect()} == {(10**13 // 3600 * 3600, 2, 1), (-3600, 1, 0), (0, 2, 2), (2**62 // 3600 * 3600, 1, 0)}
 
 
 def test_continuous_trigger_keeps_running(spark, sf0001, scratch):

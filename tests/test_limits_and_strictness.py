@@ -1,6 +1,8 @@
 """Large counts and prices, strict payloads, plain decimals, and streams that go on after a stop."""
 
 import os
+import random
+import re
 import shutil
 
 import pytest
@@ -40,11 +42,25 @@ def test_payload_rules(spark):
     assert {r["payload"] for r in malformed_messages(rows).collect()} == set(bad)
 
 
+def test_numbers_in_text_fields_keep_their_digits(spark):
+    # Made-up payloads: numbers where text is declared, and what looks like such a number but isn't.
+    cases = {'{"type":1.50}': "1.50", '{"os":"a, \\"type\\":9.90","device":{"w":1,"x":[{"type":7.70}]},"type" : 1e3 , "impid":"k"}': "1e3", '{"type":1}': "1",
+             '{"type":"1.50"}': "1.50", '{"os":"\\"type\\":2.50","type":"1.5"}': "1.5", '{"type":-2.0E+2,"city":"x"}': "-2.0E+2", '{"type":true}': "true",
+             '{"type":"1.0","city":{"type":1.00}}': "1.0", '{"device":{"w":1},"type":0.10}': "0.10", '{"interests":"' + "x, " * 40_000 + '","type":3.00}': "3.00"}
+    rows = spark.createDataFrame(list(enumerate(cases)), "msg_offset long, payload string")
+    assert {r.msg_offset: r.type for r in parse_payloads(rows).collect()} == dict(enumerate(cases.values()))
+
+
 def test_csv_numbers_are_plain(spark, scratch):
-    values = [0.0001, 12345678.5, 1e19, 0.25, -3e-5, 1e300, None]
+    rng = random.Random(1)
+    values = [0.0001, 12345678.5, 1e19, 0.25, -3e-5, 1e300, None, 5e-324, 1.7976931348623157e308, 0.0, -0.0, 1e7, 12345678.0]
+    values += [rng.choice([-1, 1]) * rng.random() * 10.0 ** rng.randrange(-300, 300) for _ in range(300)]
     write_csv(spark.createDataFrame([(v, "\x01") for v in values], "d double, t string"), os.path.join(scratch, "csv"))
     back = read_csv_as_text(spark, os.path.join(scratch, "csv"), ["d", "t"]).collect()
-    assert {r["d"] for r in back} == {"0.0001", "12345678.5", "10000000000000000000.0", "0.25", "-0.00003", "1.0E300", None}
+    found = {r["d"] for r in back}
+    assert found >= {"0.0001", "12345678.5", "10000000000000000000.0", "0.25", "-0.00003", "1" + "0" * 300 + ".0", "10000000.0", "12345678.0", None}
+    assert {float(x) for x in found if x} == {x for x in values if x is not None}
+    assert not [x for x in found if x and not re.fullmatch(r"-?\d+\.\d+", x)]
     assert {r["t"] for r in back} == {"\x01"}
 
 
