@@ -1,5 +1,6 @@
 """Classifiers, page text, dialogues, mixing, personal data and benchmark leaks on made-up rows."""
 
+import math
 import os
 import random
 from collections import Counter
@@ -13,7 +14,7 @@ from bidlens.llm.mixing import mixed, quotas, schedule
 from bidlens.llm.perspectives import perspectives
 from bidlens.llm.quality import quality_scores
 from bidlens.llm.surrogates import replace_personal_data
-from bidlens.llm.toxicity import toxicity_scores
+from bidlens.llm.toxicity import DISCOUNT, LEAST, PRIOR, fit_language_models, toxicity_scores
 
 
 def _held_out(spark, data_root, label, score):
@@ -35,6 +36,58 @@ def test_toxicity_ranks_held_out_texts(spark):
     assert all(0 <= s <= 1 for s, _ in rows) and _area(rows) > 0.85
 
 
+def _made_up_texts():
+    """Made-up texts of ordinary words, toxic where two of them meet, and some words that only few texts have."""
+    rng, rows = random.Random(7), []
+    for i in range(900):
+        words = [f"w{rng.randrange(60)}" for _ in range(rng.randrange(5, 40))] + [f"r{rng.randrange(4000)}"]
+        toxic = i % 3 == 0
+        at = rng.randrange(len(words))
+        words[at:at] = ["cold", "fish"] if toxic else rng.choice([["fish", "cold"], ["cold", "w1", "fish"]])
+        rows.append((i, " ".join(words), int(toxic)))
+    return rows
+
+
+def test_toxicity_in_a_pair_of_ordinary_words(spark, monkeypatch):
+    rows = _made_up_texts()
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    new = spark.createDataFrame([(1, "w5 w7 cold fish w9"), (2, "w5 w7 fish cold w9"), (3, "Cold FISH"), (4, None), (5, "")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity_scores(new, df).collect()}
+    assert min(scores[1], scores[3]) > 0.5 > max(scores[2], scores[4], scores[5]) and scores[4] == scores[5]
+    monkeypatch.setattr("bidlens.llm.toxicity.HELD", 20)  # most weights now reach the texts by a join
+    again = {r.doc_id: r.score for r in toxicity_scores(new, df).collect()}
+    assert again == pytest.approx(scores, abs=1e-6)
+
+
+def test_toxicity_weights_by_hand(spark):
+    rows = _made_up_texts()
+    df = spark.createDataFrame([(t, y) for _, t, y in rows], "text string, toxic int")
+    pairs, count = Counter(), [Counter(), Counter()]  # of ordinary and toxic texts
+    for _, text, toxic in rows:
+        words = text.split()
+        count[toxic].update(words)
+        pairs.update((toxic, a, b) for a, b in zip([None, *words], words))
+    before = [Counter(b for y, _, b in pairs if y == k) for k in (0, 1)]
+    everyone = Counter(b for _, b in {(a, b) for _, a, b in pairs})
+    mass, spare = [sum(c.values()) for c in before], []
+    for k in (0, 1):
+        spare.append(1 - sum(max(n - DISCOUNT, 0) for n in before[k].values()) / mass[k])
+    all_kinds = sum(n + 1 for n in everyone.values())
+    chance = lambda k, w: max(before[k][w] - DISCOUNT, 0) / mass[k] + spare[k] * (everyone[w] + 1) / all_kinds
+    weight = {w: math.log(chance(1, w) / chance(0, w) * spare[0] / spare[1]) for w in everyone}
+    usual = sum(count[1].values()) / (sum(count[0].values()) + sum(count[1].values()))
+    expected = [w for w in weight.values() if abs(w) >= LEAST]
+    for a, b in {(a, b) for _, a, b in pairs if a}:
+        o, t = pairs[0, a, b], pairs[1, a, b]
+        if max(o, t) > DISCOUNT:
+            odds = (count[1][a] + usual) / (count[0][a] + 1 - usual) * math.exp(weight[b])
+            share = odds / (1 + odds)
+            more = math.log(max(t - DISCOUNT, 0) / share + PRIOR) - math.log(max(o - DISCOUNT, 0) / (1 - share) + PRIOR)
+            expected += [more] if abs(more) >= LEAST else []
+    found = sorted(r.weight for r in fit_language_models(df).collect())
+    assert found == pytest.approx(sorted(expected)) and len(found) > 50
+
+
 def test_quality_of_held_out_texts(spark):
     rows = _held_out(spark, os.environ["TEST_DATA_DIR"], "quality", quality_scores)
     assert sum((s >= 0.5) == (y == 1) for s, y in rows) / len(rows) > 0.97
