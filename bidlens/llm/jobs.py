@@ -14,7 +14,7 @@ from bidlens.llm.phrases import phrases
 from bidlens.llm.quality import quality_scores
 from bidlens.llm.repeated_spans import repeated_digests
 from bidlens.llm.similarity_join import similar_groups
-from bidlens.llm.storage import join_numbers, stored
+from bidlens.llm.storage import join_numbers, numbered_table, stored
 from bidlens.llm.surrogates import replace_personal_data
 from bidlens.llm.toxicity import toxicity_scores
 from bidlens.llm.vector_codes import vector_codes as coded_vectors
@@ -44,7 +44,7 @@ def quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 20-word passages that stood earlier, as a digest."""
-    return repeated_digests(read_table(spark, data_dir, "documents"))
+    return repeated_digests(numbered_table(spark, data_dir, "documents", "row"), row_col="row")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

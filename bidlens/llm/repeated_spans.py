@@ -73,16 +73,22 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return _judged(docs, id_col, text_col, window, "kept_text string")
 
 
-def repeated_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20) -> DataFrame:
-    """Like remove_repeated, with kept_sha256 (lowercase hex, of UTF-8) in place of the text."""
-    return _judged(docs, id_col, text_col, window, "kept_sha256 string")
+def repeated_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20,
+                     row_col: str | None = None) -> DataFrame:
+    """Like remove_repeated, with kept_sha256 (lowercase hex, of UTF-8) in place of the text.
+
+    ``row_col`` names a long that differs in all rows and never changes; without it, a numbered copy is stored.
+    """
+    return _judged(docs, id_col, text_col, window, "kept_sha256 string", row_col)
 
 
-def _judged(docs: DataFrame, id_col: str, text_col: str, window: int, output: str) -> DataFrame:
+def _judged(docs: DataFrame, id_col: str, text_col: str, window: int, output: str, row_col: str | None = None) -> DataFrame:
     if window < 2 * ANCHOR:
         raise ValueError(f"a window needs {2 * ANCHOR} words at least")
-    texts = stored(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-                   .withColumn("row", F.monotonically_increasing_id()), "numbered_texts")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"),
+                        (F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row"))
+    if not row_col:
+        texts = stored(texts, "numbered_texts")
 
     def slices(batches):
         for whole in batches:

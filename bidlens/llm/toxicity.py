@@ -59,8 +59,9 @@ def _counted(texts: DataFrame, pairs: bool) -> DataFrame:
                 toxic = np.repeat(batch["toxic"].to_numpy(zero_copy_only=False) == 1, np.diff(words.first))
                 before = _before(words) if pairs else np.zeros(len(words.hash), np.uint64)
                 _, first, which = np.unique(_pair(before, words.hash), return_index=True, return_inverse=True)
-                both = [pa.array(np.bincount(which[x], minlength=len(first)).astype(np.int32)) for x in (toxic, ~toxic)]
-                yield pa.RecordBatch.from_arrays([pa.array(x[first].view(np.int64)) for x in (words.hash, before)] + both,
+                order = np.argsort(words.hash[first])  # rows of one word follow each other, which packs well
+                first, both = first[order], [np.bincount(which[x], minlength=len(first)).astype(np.int32)[order] for x in (toxic, ~toxic)]
+                yield pa.RecordBatch.from_arrays([pa.array(x[first].view(np.int64)) for x in (words.hash, before)] + [pa.array(x) for x in both],
                                                  ["word", "before", "toxic", "ordinary"])
 
     return (texts.mapInArrow(count, "word long, before long, toxic int, ordinary int")
