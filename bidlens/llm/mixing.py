@@ -1,47 +1,51 @@
 """Mixing of sources to target weights by Pfair scheduling.
 
-Each source's documents are cut into blocks. With weight w, its block k is released at slot floor(k / w)
+Each source's documents are cut into blocks. With share w of the mix, its block k is released at slot floor(k / w)
 and due by slot ceil((k + 1) / w); of the released blocks the one due first takes the next slot. At every
-point of the mix each source is then less than one block away from its target. Weights are multiples of
-1 / CYCLE, so the schedule repeats: one cycle is worked out once, and every block's slot follows from it.
+point of the mix each source is then less than one block away from its target. Shares are exact fractions, so this
+holds for any number of sources and any weights, and to the end of the mix.
+
+The schedule of blocks is worked out once, on the driver. Blocks have ``BLOCK_ROWS`` rows, and more where the mix
+would otherwise have over ``PLACES`` places.
 """
 
 from __future__ import annotations
 
+from fractions import Fraction
 from heapq import heappop, heappush
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-CYCLE = 1000
+PLACES = 1 << 20
 BLOCK_ROWS = 64
 SMOOTHING = 0.8
 
 
-def quotas(weights: dict[str, float], cycle: int = CYCLE) -> dict[str, int]:
-    """Slots of each source in a cycle: largest remainders, one slot at least."""
-    cycle, total = max(cycle, len(weights)), sum(weights.values())
-    exact = {s: (cycle - len(weights)) * w / total for s, w in weights.items()}
-    out = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[: cycle - sum(out.values())]:
-        out[s] += 1
-    return out
-
+def schedule(weights: dict[str, float], blocks: dict[str, int]) -> dict[str, list[int]]:
+    """The slots of each source's blocks, earliest deadline first, until every source has used all its blocks.
 
-def schedule(slots: dict[str, int]) -> list[tuple[str, int]]:
-    """For each slot of a cycle the source that takes it and which of its blocks, earliest deadline first."""
-    cycle = sum(slots.values())
-    releases: list[list[tuple[str, int]]] = [[] for _ in range(cycle)]
-    for source, n in slots.items():
-        for k in range(n):
-            releases[k * cycle // n].append((source, k))
-    ready, out = [], []
-    for released in releases:
-        for source, k in released:
-            heappush(ready, (-(-(k + 1) * cycle // slots[source]), source, k))
-        _, source, k = heappop(ready)
-        out.append((source, k))
-    return out
+    Sources that are used up before go on with further blocks.
+    """
+    parts = {s: Fraction(w) for s, w in weights.items()}
+    total = sum(parts.values())
+    shares = {s: ((w / total).numerator, (w / total).denominator) for s, w in parts.items()}
+    slots: dict[str, list[int]] = {s: [] for s in weights}
+    later = [(0, s) for s in sorted(weights)]  # next block of each source by release
+    ready: list[tuple[int, str]] = []  # and by deadline, once it is released
+    left, slot = len(weights), 0
+    while left:
+        while later and later[0][0] <= slot:
+            _, s = heappop(later)
+            n, d = shares[s]
+            heappush(ready, (-(-(len(slots[s]) + 1) * d // n), s))
+        _, s = heappop(ready)
+        slots[s].append(slot)
+        left -= len(slots[s]) == blocks[s]
+        n, d = shares[s]
+        heappush(later, (len(slots[s]) * d // n, s))
+        slot += 1
+    return slots
 
 
 def mixed(docs: DataFrame, weights: dict[str, float] | None = None, id_col: str = "doc_id", source_col: str = "source",
@@ -61,21 +65,19 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, id_col: str
     sizes = {r["s"]: r["n"] for r in buckets.groupBy("s").agg(F.sum("count").alias("n")).collect()}  # a row for each source
     if not sizes:
         return docs.drop("mix_slot", "mix_epoch").select("*", F.lit(0).cast("long").alias("mix_slot"), F.lit(0).cast("long").alias("mix_epoch"))
-    weights = weights or {s: n ** SMOOTHING for s, n in sizes.items()}
-    slots = quotas({s: weights[s] for s in sizes})
-    cycle, order = sum(slots.values()), schedule(slots)
-    place = {block: slot for slot, block in enumerate(order)}
+    weights = {s: n ** SMOOTHING if weights is None else weights[s] for s, n in sizes.items()}
+    total = sum(weights.values())
+    while block_rows < max(sizes.values()) and max(-(-n // block_rows) * total / weights[s] for s, n in sizes.items()) > PLACES:
+        block_rows *= 2
     blocks = {s: -(-n // block_rows) for s, n in sizes.items()}
-    last = max((b - 1) // slots[s] * cycle + place[s, (b - 1) % slots[s]] for s, b in blocks.items())
-    table = spark.createDataFrame([(s, sizes[s], blocks[s], slots[s], [place[s, k] for k in range(slots[s])]) for s in sizes],
-                                  "s string, n long, blocks long, quota long, places array<long>")
+    places = schedule(weights, blocks)
+    table = spark.createDataFrame([(s, sizes[s], blocks[s], places[s]) for s in sizes], "s string, n long, blocks long, places array<long>")
     before = Window.partitionBy("s").orderBy("fine").rowsBetween(Window.unboundedPreceding, -1)
     starts = buckets.select("s", "fine", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
     within = F.row_number().over(Window.partitionBy("s", "fine").orderBy("h")) - 1
     ranked = rows.withColumn("fine", F.pmod("h", F.lit(1 << 12))).withColumn("rank", within).join(starts, ["s", "fine"])
     block = F.expr("(start + rank) * blocks div n")
     used = (ranked.join(F.broadcast(table), "s").withColumn("block", block)
-            .withColumn("mix_epoch", F.explode(F.expr(f"sequence(0L, {last // cycle + 1} * quota div blocks)")))
-            .withColumn("nth", F.expr("block + mix_epoch * blocks"))
-            .withColumn("mix_slot", F.expr(f"(nth div quota) * {cycle} + places[cast(nth % quota as int)]")))
-    return used.where(F.col("mix_slot") <= last).select("row.*", "mix_slot", "mix_epoch")
+            .withColumn("mix_epoch", F.explode(F.expr("sequence(0L, (size(places) - 1 - block) div blocks)")))
+            .withColumn("mix_slot", F.expr("places[cast(block + mix_epoch * blocks as int)]")))
+    return used.select("row.*", "mix_slot", "mix_epoch")

@@ -7,32 +7,42 @@ messages set the scene for everyone and take no perspective.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PART = 512  #: turn numbers in one training text
 
 
+def _harmless(text: Column) -> Column:
+    return F.replace(F.replace(text, F.lit("<|"), F.lit("< |")), F.lit("|>"), F.lit("| >"))
+
+
 def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", speaker: str = "role", text: str = "text",
                  part: int = PART) -> DataFrame:
     """One row per conversation, part and participant: the text, its spans (start, end) and n_turns.
 
     A conversation of more than ``part`` turn numbers continues in further rows, so that none is gathered
-    whole. Turns with one number follow each other by speaker and text. A null speaker is called unknown, null
+    whole; each begins with the conversation's first system message, which n_turns counts only where it stands. Where a
+    message or a speaker's name holds ``<|`` or ``|>``, a space is put between, so that none can open a turn. Turns with one number follow each other by speaker and text. A null speaker is called unknown, null
     texts are empty, turns without a number come first, and turns without a conversation form one.
-    Repeated turns stay. A conversation with system messages only has no perspective and no row. Start
+    Repeated turns stay. An empty table gives no rows. A conversation with system messages only has no perspective and no row. Start
     and end count code points, the end excluded. Other columns are not read.
     """
     rows = turns.select(F.col(conversation).alias("conversation"), F.coalesce(F.col(turn), F.lit(-1)).alias("turn"),
-                        F.coalesce(F.col(speaker), F.lit("unknown")).alias("speaker"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+                        _harmless(F.coalesce(F.col(speaker), F.lit("unknown"))).alias("speaker"), _harmless(F.coalesce(F.col(text), F.lit(""))).alias("text"))
+    opening = F.min(F.when(F.col("speaker") == "system", F.struct("turn", "speaker", "text")))
+    opened = rows.groupBy("conversation").agg(opening.alias("opening")).where("opening is not null").select(F.col("conversation").alias("opened"), "opening")
     people = rows.where("speaker != 'system'").groupBy("conversation", "speaker").agg(F.count("*").alias("spoken")).drop("spoken")
     parts = (rows.groupBy("conversation", F.floor(F.greatest(F.col("turn"), F.lit(0)) / part).alias("part"))
-             .agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns")))
+             .agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
+             .join(opened, F.col("conversation").eqNullSafe(F.col("opened")), "left").withColumn("n_turns", F.size("turns"))
+             .withColumn("turns", F.when((F.col("part") > 0) & F.col("opening").isNotNull() & (F.floor(F.greatest(F.col("opening.turn"), F.lit(0)) / part) < F.col("part")),
+                                         F.concat(F.array("opening"), "turns")).otherwise(F.col("turns"))))
     mine = lambda t: t["speaker"] == F.col("me")
     head = lambda t: (F.when(t["speaker"] == "system", F.lit("<|system|>\n")).when(mine(t), F.lit("<|assistant|>\n"))
                       .otherwise(F.concat(F.lit("<|user name="), t["speaker"], F.lit("|>\n"))))
     both = parts.join(people.select(F.col("conversation").alias("of"), F.col("speaker").alias("me")), F.col("conversation").eqNullSafe(F.col("of")))
-    said = both.select("conversation", "part", "me", F.transform("turns", lambda t: F.struct(
+    said = both.select("conversation", "part", "me", "n_turns", F.transform("turns", lambda t: F.struct(
         mine(t).alias("mine"), head(t).alias("head"), t["text"].alias("text"))).alias("said"))
     end = lambda at, t: at + F.length(t["head"]) + F.length(t["text"]) + 1
     spans = F.aggregate("said", F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,end:int>>)").alias("spans")),
@@ -40,4 +50,4 @@ def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
                             (done["at"] + F.length(t["head"])).alias("start"), (end(done["at"], t) - 1).alias("end"))))).otherwise(done["spans"]).alias("spans")))
     return said.select(F.col("conversation").alias(conversation), "part", F.col("me").alias("assistant"),
                        F.array_join(F.transform("said", lambda t: F.concat(t["head"], t["text"], F.lit("\n"))), "").alias("text"),
-                       spans["spans"].alias("spans"), F.size("said").alias("n_turns"))
+                       spans["spans"].alias("spans"), "n_turns")
