@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, deque
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _WORD = re.compile(r"[a-z]+")
+_CAPITAL = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
+_RIGHTS = re.compile(r"^\W*(?:copyright|\(c\)|©)[\s©]*(?:\(c\)\s*)?\d{4}|\ball rights reserved\b", re.I)
 #: elements whose text is never shown as prose
 SILENT = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "title", "head", "textarea", "select", "button", "canvas", "audio", "video"}
 #: elements without an end tag
@@ -33,6 +36,9 @@ OUTER = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
 #: words in class, id and role that name boilerplate, and those that name content
 OUTER_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "header", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "privacy", "promo", "recommended", "related", "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 INNER_WORDS = {"article", "articlebody", "content", "entry", "main", "post", "story"}
+#: what stands before or after such a word in names written as one ("commentlist", "usercomments")
+BEFORE = {"bottom", "page", "reader", "site", "top", "user"}
+AFTER = {"area", "bar", "block", "box", "container", "form", "item", "list", "panel", "section", "slot", "thread", "unit", "wrap", "wrapper"}
 #: first parts of class names that tell a subject or a layout, not what the element is
 ABOUT = ("has-", "with-", "without-", "no-", "category-", "tag-", "topic-")
 _PARAGRAPH = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "td", "th", "tr", "option"}
@@ -49,18 +55,23 @@ class _Block:
         self.tag = next((e[0] for e in reversed(stack) if e[0] not in INLINE), "")
 
 
+@lru_cache(4096)
+def _said(name: str) -> tuple[bool, bool]:
+    """Whether a class name, id or role speaks of boilerplate, and else whether it speaks of content."""
+    name = _CAPITAL.sub("-", name).lower()
+    words = _WORD.findall(name)
+    whole = {*words, *(w.removeprefix(b) for w in words for b in BEFORE), *(w.removesuffix(a) for w in words for a in AFTER)}
+    outer = not name.startswith(ABOUT) and not OUTER_WORDS.isdisjoint(whole)
+    return outer, not outer and not INNER_WORDS.isdisjoint(words)
+
+
 def _kind(tag: str, names: str) -> int:
     """What an element is by its tag and the names in its class, id and role: content (1), unknown (0),
     boilerplate by a name (-1) or by its tag (-2)."""
     if tag in OUTER:
         return -2
-    outer = inner = False
-    for name in names.lower().split():
-        words = set(_WORD.findall(name))
-        if words & OUTER_WORDS and not name.startswith(ABOUT):
-            outer = True
-        elif words & INNER_WORDS:
-            inner = True
+    said = [_said(name) for name in names.split()]
+    outer, inner = any(o for o, _ in said), any(i for _, i in said)
     if tag in ("article", "main"):
         return -1 if outer and not inner else 1
     return -1 if outer and tag != "body" else int(inner)
@@ -160,7 +171,7 @@ def costs(block: _Block) -> tuple[float, float]:
     words = block.text.count(" ") + 1
     score = min(words, 30) / 10 - 1.0 - 4.0 * min(1.0, block.linked / len(block.text))
     score += 0.5 * (block.text[-1] in ".!?\"'") + (block.tag in ("p", "h1", "h2", "blockquote", "pre"))
-    score += 12.0 * block.inner - 30.0 * block.outer
+    score += 12.0 * block.inner - 30.0 * block.outer - 8.0 * (words <= 30 and bool(_RIGHTS.search(block.text)))
     return max(score, 0.0), max(-score, 0.0)
 
 

@@ -5,8 +5,8 @@ title are found by one pattern. A name found so is replaced wherever else it sta
 capitalised word with or without a title. Every distinct entity gets one surrogate for the whole corpus, drawn from a
 keyed digest, so mentions of one entity still refer to one entity and the key's holder can repeat the
 run. A surrogate keeps type, length and separators, and a name keeps script, and gender where all its titles
-agree on one. Surrogates
-are checked against each other and against all entities found; on a collision a further one is drawn.
+agree on one. A number counts as a card only if it begins like one and its check digit is right, and its surrogate has a right one too.
+Names that never follow a title are not found. Surrogates are checked against each other and against all entities found; on a collision a further one is drawn.
 """
 
 from __future__ import annotations
@@ -19,14 +19,18 @@ _NAME = r"\p{Lu}[\p{L}'’-]{1,30}"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Г-жа"
 MALE = "Mr|Herr|Monsieur|Señor|Sr|Господин|Г-н"
 EITHER = "Dr|Prof|Доктор"
-MAIL = r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+"
-NETWORK = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
+MAIL = r"(?<![\p{L}\p{M}\p{N}_.+-])[\p{L}\p{M}\p{N}_.+-]++@[\p{L}\p{M}\p{N}_-]+(?:\.[\p{L}\p{M}\p{N}_-]+)+"
+_HEX = "[0-9a-fA-F]{1,4}"
+NETWORK = (r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
+           rf"|(?<![\p{{L}}\d:.])(?:(?:{_HEX}:){{7}}{_HEX}|(?=[a-fA-F:]*\d)(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})(?![\p{{L}}\d:])")
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-CARD = r"(?<![\d.])\d(?:[ -]?\d){12,18}(?!\d)"
+CARD = r"(?<![\d.])(?:4\d{12}|[2-6]\d{13,18}|[2-6]\d{3}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|3\d{3}[ -]\d{6}[ -]\d{5})(?!\d)"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\w+])\+\d(?:[ .-]?\d){7,13}(?!\d)|(?<![\d.-])(?:\d[.-])?\d{3}[.-]\d{3}[.-]\d{4}(?![\d.-])"
+#: numbers dialled within a country, which begin with 0
+TRUNK = r"(?<![\p{L}\d.,+/-])0(?:\d{1,4}[ /-]\d{5,8}|\d{2,4}[ /-]\d{3,4}[ -]\d{2,4}|\d(?:[ .-]\d{2}){4})(?![.-]?\d)"
 KEY = r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|(?:AKIA|ghp_|sk-|pk-|xox[abp]-)[A-Za-z0-9_-]{12,})(?![A-Za-z0-9])"
 NAMED = rf"(?<!\p{{L}})(?:{FEMALE}|{MALE}|{EITHER})\.?(?: {_NAME}){{1,3}}"
-ENTITY = "|".join([MAIL, NETWORK, SOCIAL, CARD, PHONE, KEY, NAMED])
+ENTITY = "|".join([MAIL, NETWORK, SOCIAL, CARD, PHONE, TRUNK, KEY, NAMED])
 #: entities and all capitalised words; a word ends where an entity begins
 ENTITY_OR_WORD = rf"{ENTITY}|(?<!\p{{L}})\p{{Lu}}(?:(?!{ENTITY})[\p{{L}}'’-]){{1,30}}"
 #: what may follow a name within a word
@@ -41,15 +45,31 @@ def _byte(stream: Column, at: Column) -> Column:
     return F.conv(F.substring(stream, F.pmod(at, F.lit(60)) * 2 + 1, F.lit(2)), 16, 10).cast("int")
 
 
-def _alike(value: Column, stream: Column) -> Column:
-    """Letters for letters of the same case and digits for digits; other characters stay."""
+def _alike(value: Column, stream: Column, latin: str = "abcdefghijklmnopqrstuvwxyz") -> Column:
+    """Digits for digits, and letters of the same case for letters, Cyrillic ones for Cyrillic; other characters stay."""
+    cyrillic = "абвгдежзийклмнопрстуфхцчшщъыьэюя"
+
     def one(c: Column, i: Column) -> Column:
-        b = _byte(stream, i)
-        return (F.when(c.between("0", "9"), F.pmod(b, F.lit(10)).cast("string")).when(c.between("a", "z"), F.char(97 + F.pmod(b, F.lit(26))))
-                .when(c.between("A", "Z"), F.char(65 + F.pmod(b, F.lit(26)))).otherwise(c))
+        pick = lambda signs: F.substring(F.lit(signs), F.pmod(_byte(stream, i), F.lit(len(signs))) + 1, F.lit(1))
+        return (F.when(c.between("0", "9"), pick("0123456789")).when(c.between("a", "z"), pick(latin)).when(c.between("A", "Z"), pick(latin.upper()))
+                .when(c < "\x7f", c).when(c.between("а", "џ"), pick(cyrillic)).when(c.between("Ѐ", "Я"), pick(cyrillic.upper()))
+                .when(c.rlike(r"\p{Lu}"), pick(latin.upper())).when(c.rlike(r"\p{L}"), pick(latin)).otherwise(c))
     return F.array_join(F.transform(F.split(value, ""), one), "")
 
 
+def _valid(digits: Column) -> Column:
+    return F.call_function("luhn_check", digits)
+
+
+def _number(value: Column, stream: Column) -> Column:
+    """Other digits. Cards keep their first digit, which tells the issuer's kind, and a right check digit; a leading 0 stays."""
+    drawn = _alike(value, stream)
+    body = F.concat(F.left(value, F.lit(1)), F.substring(drawn, F.lit(2), F.length(value) - 2))
+    check = F.filter(F.array(*map(F.lit, "0123456789")), lambda d: _valid(F.concat(body, d)))[0]
+    return (F.when(F.length(value).between(13, 19) & _valid(value), F.concat(body, check))
+            .when(value.startswith("0"), F.concat(F.lit("0"), F.substring(drawn, F.lit(2), F.length(value)))).otherwise(drawn))
+
+
 def _name(kind: Column, value: Column, stream: Column, draw: Column) -> Column:
     def made(parts) -> Column:
         syllables, *endings = [F.array(*map(F.lit, x)) for x in parts]
@@ -71,7 +91,8 @@ def surrogate(kind: Column, value: Column, key: str, draw: Column) -> Column:
         value.rlike("^[0-9A-F]+$"), F.upper(F.substring(stream, F.lit(1), F.length(value))))
     prefix = F.regexp_extract(value, r"^(AKIA|ghp_|sk-|pk-|xox[abp]-)", 1)
     secret = F.coalesce(hexed, F.concat(prefix, _alike(F.substring(value, F.length(prefix) + 1, F.length(value)), stream)))
-    return (F.when(kind == "mail", mail).when(kind == "network", octets).when(kind == "number", _alike(value, stream))
+    return (F.when(kind == "mail", mail).when(kind == "network", F.when(value.contains(":"), _alike(value, stream, "abcdef")).otherwise(octets))
+            .when(kind == "number", _number(value, stream))
             .when(kind == "key", secret).otherwise(_name(kind, value, stream, draw)))
 
 
@@ -93,8 +114,8 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     """One row per document: its id, the text with surrogates, and n_replaced.
 
     Null texts stay null. Rows may repeat, share an id or have none. Numbers that differ only in separators
-    are one entity, as are mail addresses and names that differ in case. n_replaced counts a title with its
-    names as one. Other columns are not read.
+    are one entity, as are addresses and names that differ in case, and names that differ in the form of an
+    apostrophe. n_replaced counts a title with its names as one. Other columns are not read.
     """
     text = F.col("text")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -104,14 +125,15 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     found, mention = F.col("found"), F.col("mention")
     title = F.regexp_replace(F.substring_index(found, " ", 1), r"\.$", "")
     kind = (F.when(found.contains("@"), "mail").when(found.rlike(f"^(?:{NETWORK})$"), "network")
-            .when(found.rlike(r"^[\d+(][\d ().-]*$") & (F.length(found) < 32), "number").when(found.rlike(f"^(?:{KEY})$"), "key")
+            .when(found.rlike(f"^(?:{CARD})$") & ~_valid(F.regexp_replace(found, "[ -]", "")), "word")  # an order number, say
+            .when(found.rlike(r"^[\d+(][\d ()/.-]*$") & (F.length(found) < 32), "number").when(found.rlike(f"^(?:{KEY})$"), "key")
             .when(~found.contains(" "), "word")
             .when(title.rlike(f"^(?:{FEMALE})$"), "woman").when(title.rlike(f"^(?:{MALE})$"), "man").otherwise("either"))
     titled = F.col("kind").isin("woman", "man", "either")  # each name after the title is an entity
     parts = F.when(titled, F.slice(F.split("found", " "), 2, 9)).otherwise(F.array("found"))
     bare = F.regexp_replace(mention, TAIL, "")
-    plain = (F.when(F.col("kind") == "number", F.regexp_replace(mention, r"\D", "")).when(F.col("kind") == "mail", F.lower(mention))
-             .when(titled | (F.col("kind") == "word"), F.lower(bare)).otherwise(mention))
+    plain = (F.when(F.col("kind") == "number", F.regexp_replace(mention, r"\D", "")).when(F.col("kind").isin("mail", "network"), F.lower(mention))
+             .when(titled | (F.col("kind") == "word"), F.lower(F.translate(bare, "’", "'"))).otherwise(mention))
     mentions = (marked.dropDuplicates(["k1", "k2", "at"]).withColumn("kind", kind)
                 .select("k1", "k2", "at", "kind", F.when(titled, F.concat(F.substring_index("found", " ", 1), F.lit(" "))).otherwise("").alias("title"),
                         F.posexplode(parts).alias("part", "mention")).withColumn("value", plain).checkpoint())

@@ -133,6 +133,19 @@ def test_main_text_on_ordinary_markup():
         assert main_text(page) == story
 
 
+@pytest.mark.parametrize("names", ["class='commentlist'", "id='userComments'", "class='adBox'", "class='siteFooter x'", "id=top-nav"])
+def test_main_text_reads_joined_names(names):
+    story = "The valley was quiet after the storm had passed, and nobody spoke."
+    other = "<p>I was there and saw all of it with my own eyes, and so did you.</p>"
+    assert main_text(f"<div><p>{story}</p><p>{story}</p></div><div {names}>{other}</div>") == f"{story} {story}"
+
+
+def test_main_text_without_a_line_on_rights():
+    story = "Copyright is old. Copyright 1710 was the first of its kind, and it lasted for fourteen years in those days."
+    for line in ("© 2024 Example House", "Copyright (c) 2020 Example House. All rights reserved.", "&copy; Copyright 2021 by the authors of these pages."):
+        assert main_text(f"<div><p>{story}</p></div><div>{line}</div>") == story
+
+
 def test_minimum_cut_is_minimal():
     rng = random.Random(2)
     for _ in range(60):
@@ -224,6 +237,31 @@ def test_further_mentions_of_a_name(spark):
     assert got[1]["n_replaced"] == 6 and tuple(got[2]) == (2, rows[1][1], 0)
 
 
+def test_forms_of_personal_data(spark):
+    # Made-up addresses, numbers and people.
+    gone = ["jürgen.müller@firma.de", "иванов@почта.рф", "030 1234567", "0171-5552028", "01 23 45 67 89", "2001:db8::8a2e:370:7334", "FE80:0:0:0:1:2:3:4A",
+            "4845168114407329", "3782 822463 10005"]
+    stays = ["1775433600000", "2024 2025 2026 2027", "12:30:45", "std::vector", "2024-01-05", "0.123 45678", "a@b"]
+    people = "Mr O'Neil met Ms O’Neil."
+    docs = spark.createDataFrame(list(enumerate([f"See {x}, please" for x in gone + stays] + [people])), "doc_id long, text string")
+    got = {r.doc_id: r for r in replace_personal_data(docs, "secret").collect()}
+    for i, old in enumerate(gone):
+        new = got[i].text.removeprefix("See ").removesuffix(", please")
+        assert got[i].n_replaced == 1 and new != old
+        if "@" in old:
+            assert not {old[:5], old[-5:]} & {new[:5], new[-5:]} and "ü" not in new and ("а" <= new[0] <= "я") == ("а" <= old[0] <= "я")
+        else:
+            assert [c for c in new if not c.isalnum()] == [c for c in old if not c.isalnum()] and len(new) == len(old) and new[0] == old[0] or ":" in old
+            assert ":" not in old or set(new.lower()) <= set("0123456789abcdef:")
+    for i in (7, 8):  # check digits by hand
+        digits = [int(c) for c in got[i].text if c.isdigit()][::-1]
+        assert (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+    for i, text in enumerate(stays, len(gone)):
+        assert (got[i].text, got[i].n_replaced) == (f"See {text}, please", 0)
+    words = got[len(gone + stays)].text.split()
+    assert words[1] == words[4].rstrip(".") and "Neil" not in words[1]
+
+
 def test_benchmark_leaks(spark):
     asked = "A train leaves the old station at 60 km per hour and another one follows it after 3 hours at 90 km per hour when do they meet"
     changed = asked.replace("60", "40").replace("3", "2").replace("90", "70")
