@@ -27,7 +27,7 @@ SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<![\d.])(?:4\d{12}|[2-6]\d{13,18}|[2-6]\d{3}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|3\d{3}[ -]\d{6}[ -]\d{5})(?!\d)"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\w+])\+\d(?:[ .-]?\d){7,13}(?!\d)|(?<![\d.-])(?:\d[.-])?\d{3}[.-]\d{3}[.-]\d{4}(?![\d.-])"
 #: numbers dialled within a country, which begin with 0
-TRUNK = r"(?<![\p{L}\d.,+/-])0(?:\d{1,4}[ /-]\d{5,8}|\d{2,4}[ /-]\d{3,4}[ -]\d{2,4}|\d(?:[ .-]\d{2}){4})(?![.-]?\d)"
+TRUNK = r"0(?<![\p{L}\d.,+/-]0)(?:\d{1,4}[ /-]\d{5,8}|\d{2,4}[ /-]\d{3,4}[ -]\d{2,4}|\d(?:[ .-]\d{2}){4})(?![.-]?\d)"
 KEY = r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|(?:AKIA|ghp_|sk-|pk-|xox[abp]-)[A-Za-z0-9_-]{12,})(?![A-Za-z0-9])"
 NAMED = rf"(?<!\p{{L}})(?:{FEMALE}|{MALE}|{EITHER})\.?(?: {_NAME}){{1,3}}"
 ENTITY = "|".join([MAIL, NETWORK, SOCIAL, CARD, PHONE, TRUNK, KEY, NAMED])
@@ -65,8 +65,8 @@ def _number(value: Column, stream: Column) -> Column:
     """Other digits. Cards keep their first digit, which tells the issuer's kind, and a right check digit; a leading 0 stays."""
     drawn = _alike(value, stream)
     body = F.concat(F.left(value, F.lit(1)), F.substring(drawn, F.lit(2), F.length(value) - 2))
-    check = F.filter(F.array(*map(F.lit, "0123456789")), lambda d: _valid(F.concat(body, d)))[0]
-    return (F.when(F.length(value).between(13, 19) & _valid(value), F.concat(body, check))
+    card = F.transform(F.array(body), lambda b: F.filter(F.array(*[F.concat(b, F.lit(d)) for d in "0123456789"]), _valid)[0])[0]
+    return (F.when(F.length(value).between(13, 19) & _valid(value), card)
             .when(value.startswith("0"), F.concat(F.lit("0"), F.substring(drawn, F.lit(2), F.length(value)))).otherwise(drawn))
 
 
