@@ -194,6 +194,19 @@ def test_messages_open_no_turn_and_every_part_has_the_system_message(spark):
     assert [[r.text[a:b] for a, b in r.spans] for r in got] == [["b"], ["c"]]
 
 
+def test_turns_without_a_number_fill_several_parts(spark):
+    # A made-up chat whose turns have mostly lost their numbers, some of them repeated.
+    rows = [(c, None, "ann", f"{i // 2:02}") for c in (1, None) for i in range(11)] + [(1, None, "system", "Rule."), (1, 0, "bob", "first"), (1, 5, "bob", "last")]
+    got = perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), part=4).where("assistant = 'ann'").orderBy("part").collect()
+    one, none = ([r for r in got if r.conv_id == c] for c in (1, None))
+    assert [r.part for r in one] == [-2, -1, 0, 1] and [r.n_turns for r in one] == [4, 4, 5, 1]
+    assert [r.part for r in none] == [-2, -1, 0] and [r.n_turns for r in none] == [3, 4, 4]
+    for parts in (one, none):
+        assert [r.text[a:b] for r in parts for a, b in r.spans] == [f"{i // 2:02}" for i in range(11)]
+    assert all(one[i].text.startswith("<|system|>\nRule.\n<|assistant|>\n") for i in (0, 1)) and one[2].text.count("Rule.") == 1
+    assert one[3].text == "<|system|>\nRule.\n<|user name=bob|>\nlast\n"
+
+
 def test_mix_holds_all_rows_and_weights(spark):
     rows = [(i, "big" if i % 3 else None, "x", 7) for i in range(3000)] + [(None, "small", "y", 7)] * 40
     docs = spark.createDataFrame(rows, "doc_id long, source string, s string, mix_slot int")
