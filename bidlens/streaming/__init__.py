@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the impression log and the request feed.
 
-Every job reads a file source (one file per micro-batch at most), keeps its progress
+Every job reads a file source in micro-batches of bounded size, keeps its progress
 and state in a checkpoint folder, and writes each micro-batch's output to a new
 folder per attempt. A completed attempt is recorded in an append-only commit table;
 a batch replayed after a failure is skipped when it was already committed, and
@@ -23,10 +23,14 @@ ATTEMPT_COLUMN = "attempt"
 COMMITS = "_commits"
 COMMIT_SCHEMA = "batch_id bigint, attempt string"
 
+# A micro-batch costs some seconds however little it reads, so it takes files up to this size in all.
+BATCH_BYTES = 1 << 30
 
-def file_stream(spark: SparkSession, path: str, schema, max_files: int = 1) -> DataFrame:
-    """Stream the Parquet files at ``path`` in arrival order, ``max_files`` per batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
+
+def file_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
+    """Stream the Parquet files at ``path`` in arrival order, ``BATCH_BYTES`` or else ``max_files`` per batch."""
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": BATCH_BYTES}
+    return spark.readStream.schema(schema).options(**limit).parquet(path)
 
 
 def batch_folder(output: str, batch_id: int, attempt: str) -> str:

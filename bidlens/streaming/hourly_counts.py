@@ -32,7 +32,7 @@ def hourly_click_counts(rows: DataFrame, seconds: int = 3600) -> DataFrame:
 
 
 def start(spark: SparkSession, source: str, schema, output: str, checkpoint: str,
-          max_files: int = 1, every: str | None = None) -> StreamingQuery:
+          max_files: int | None = None, every: str | None = None) -> StreamingQuery:
     """Start the stream; with ``every`` it keeps running, otherwise it stops once drained."""
     counts = hourly_click_counts(file_stream(spark, source, schema, max_files))
     writer = (counts.writeStream.outputMode("complete")
@@ -42,7 +42,7 @@ def start(spark: SparkSession, source: str, schema, output: str, checkpoint: str
 
 
 def run(spark: SparkSession, source: str, schema, output: str, checkpoint: str,
-        max_files: int = 1) -> DataFrame:
+        max_files: int | None = None) -> DataFrame:
     """Run the stream over the files at ``source`` until drained; return the latest counts."""
     run_to_end(start(spark, source, schema, output, checkpoint, max_files))
     return read_latest_batch(spark, output, OUTPUT_SCHEMA)

@@ -6,6 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from bidlens import streaming
 from bidlens.operators.cleaning import statistics_table
 from bidlens.plans import io_jobs
 from bidlens.sources.csv_folder import read_csv_as_text, write_csv
@@ -110,6 +111,22 @@ def test_streaming_hourly_counts(spark, sf0001, scratch):
     assert {r.window_start: (r.impressions, r.clicks) for r in got.collect()} == expected
 
 
+def test_small_files_share_a_batch(spark, sf0001, scratch, monkeypatch):
+    src = os.path.join(scratch, "src")
+    schema = _split_files(spark, f"{sf0001}/ad_impressions.parquet", src, 3)
+
+    def batches_and_rows(name, **limit):
+        out = os.path.join(scratch, name)
+        rows = hourly_counts.run(spark, _as_files(src), schema, out, os.path.join(scratch, name + "_progress"), **limit).collect()
+        return len([d for d in os.listdir(out) if d.startswith("batch_id=")]), sorted(rows)
+
+    together = batches_and_rows("together")
+    assert together[0] == 1
+    assert batches_and_rows("single", max_files=1) == (3, together[1])
+    monkeypatch.setattr(streaming, "BATCH_BYTES", 1)
+    assert batches_and_rows("large") == (3, together[1])
+
+
 def test_hours_of_any_time(spark):
     rows = [(10**13, True), (10**13 + 1, None), (-1, False), (0, True), (3599, True), (None, True), (2**62, False)]
     got = hourly_counts.hourly_click_counts(spark.createDataFrame(rows, "timestamp long, label boolean"))
