@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes
-from pyspark.ml.feature import PCA, StandardScaler, StringIndexer, VectorIndexer
+from pyspark.ml.feature import PCA, StandardScaler, StringIndexer, VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,9 @@ from bidlens.schema import FEATURES
 LABEL = "label_d"
 WEIGHT = "weights"
 
+# Solvers keep their rows in memory; a task reads about this much of them at most.
+DENSE_BYTES = 128 << 20
+
 
 def training_frame(cleaned: DataFrame, ratio: float = CLICK_WEIGHT_RATIO) -> DataFrame:
     """Cleaned rows with features as text, a double label and class weights."""
@@ -112,25 +115,36 @@ def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
     return fit_each(pipeline, train, [{}])[0]
 
 
+def spread(rows: DataFrame, width: int) -> DataFrame:
+    """Deal kept rows out anew where dense vectors of ``width`` numbers would make partitions over ``DENSE_BYTES``."""
+    parts = -(-rows.count() * width * 8 // DENSE_BYTES)
+    return rows.repartition(parts) if parts > rows.rdd.getNumPartitions() else rows
+
+
 def fit_each(pipeline: Pipeline, train: DataFrame, settings: Sequence[dict[str, object]]) -> list[PipelineModel]:
     """Fit a pipeline once for each of ``settings``, which are parameters of its last stage by name.
 
-    The feature stages are fitted first; the rows they produce are persisted with only
-    the columns the estimator reads (memory, then disk), so every solver iteration reads
-    the cached vectors instead of re-running the scan, cleaning and encoding. A lost
+    The encoders up to the assembled vector are fitted first; the sparse rows they produce are persisted with only
+    the columns that later stages read (memory, then disk), so every later pass reads
+    the cached vectors instead of re-running the scan, cleaning and encoding. Stages after that, such as a scaler, may fill
+    every slot: what they make is not kept here, and is dealt out in partitions of bounded size. A lost
     cache block is recomputed from its lineage.
     """
-    stages = pipeline.getStages()
+    *stages, estimator = pipeline.getStages()
     fitted = [fit_string_indexer(train, s.getInputCols(), s.getHandleInvalid()) if isinstance(s, StringIndexer) else s
-              for s in stages[:-1]]
-    features = Pipeline(stages=fitted).fit(train)
-    estimator = stages[-1]
-    cols = [estimator.getFeaturesCol(), estimator.getLabelCol()]
+              for s in stages]
+    encoders = 1 + max(i for i, s in enumerate(stages) if isinstance(s, VectorAssembler))
+    encoder = Pipeline(stages=fitted[:encoders]).fit(train)
+    cols = [stages[encoders - 1].getOutputCol(), estimator.getLabelCol()]
     if estimator.hasParam("weightCol") and estimator.isDefined("weightCol") and estimator.getOrDefault("weightCol"):
         cols.append(estimator.getOrDefault("weightCol"))
-    with cached(features.transform(train).select(*cols)) as (rows,):
+    with cached(encoder.transform(train).select(*cols)) as (rows,):
+        further = Pipeline(stages=fitted[encoders:]).fit(rows)
+        if further.stages:
+            first = rows.first()
+            rows = further.transform(spread(rows, first[0].size if first else 0))
         models = [estimator.copy({estimator.getParam(k): v for k, v in s.items()}).fit(rows) for s in settings]
-    return [PipelineModel(stages=features.stages + [m]) for m in models]
+    return [PipelineModel(stages=encoder.stages + further.stages + [m]) for m in models]
 
 
 def predictions(model: PipelineModel, rows: DataFrame, keep=("impid",)) -> DataFrame:

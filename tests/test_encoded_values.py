@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -58,3 +59,17 @@ def test_scaled_model_is_balanced(spark, sf0001):
     scored = MO.fit(MO.logistic_scaled(), train).transform(train)
     chance, clicks = scored.agg(F.sum(F.col("weights") * vector_to_array("probability")[1]), F.sum(F.col("weights") * F.col("label"))).first()
     assert clicks > 0 and chance == pytest.approx(clicks, rel=1e-3)
+
+
+def test_scaled_rows_come_in_bounded_partitions(spark, sf0001, monkeypatch):
+    train, parts = MO.training_frame(MD._cleaned(spark, sf0001, 100)), []
+    solve = LogisticRegression.fit
+
+    def fit(self, rows, *args):
+        parts.append(rows.rdd.getNumPartitions())
+        return solve(self, rows, *args)
+
+    monkeypatch.setattr(LogisticRegression, "fit", fit)
+    monkeypatch.setattr(MO, "DENSE_BYTES", 200 * 164 * 8)
+    MO.fit(MO.logistic_scaled(max_iter=2), train)
+    assert parts == [-(-train.count() // 200)]
