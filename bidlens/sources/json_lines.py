@@ -61,7 +61,9 @@ def _as_written(payload: Column, name: str) -> Column:
     value = rf'(?:{_STRING}|[^"{{}}\[\],\s]++|{_nested(3)})'
     member = rf'^\s*+\{{(?:\s*+{_STRING}\s*+:\s*+{value}\s*+,)*\s*+"{name}"\s*+:\s*+({_NUMBER})\s*+[,}}]'
     written = F.regexp_extract(payload, member, 1)
-    return F.when(parsed.rlike(r"^-?\d+(\.\d+)?(E-?\d+)?$") & parsed.rlike("[.E]") & (written != ""), written).otherwise(parsed)
+    # The search stands in a branch of its own: as part of a condition it would run for every message.
+    return F.when(parsed.rlike(r"^-?\d+(\.\d+)?(E-?\d+)?$") & parsed.rlike("[.E]"),
+                  F.when(written != "", written).otherwise(parsed)).otherwise(parsed)
 
 
 def parse_payloads(messages: DataFrame, payload: str = "payload",
