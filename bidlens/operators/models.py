@@ -116,9 +116,15 @@ def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
 
 
 def spread(rows: DataFrame, width: int) -> DataFrame:
-    """Deal kept rows out anew where dense vectors of ``width`` numbers would make partitions over ``DENSE_BYTES``."""
-    parts = -(-rows.count() * width * 8 // DENSE_BYTES)
-    return rows.repartition(parts) if parts > rows.rdd.getNumPartitions() else rows
+    """Deal kept rows out anew where dense vectors of ``width`` numbers would make a partition over ``DENSE_BYTES``.
+
+    The fullest partition counts: files are read in whole row groups, so some partitions may hold all rows and others none.
+    """
+    sizes = rows.groupBy(F.spark_partition_id().alias("part")).count()
+    most, n = sizes.agg(F.max("count"), F.sum("count")).first()
+    if (most or 0) * width * 8 <= DENSE_BYTES:
+        return rows
+    return rows.repartition(-(-n * width * 8 // DENSE_BYTES))
 
 
 def fit_each(pipeline: Pipeline, train: DataFrame, settings: Sequence[dict[str, object]]) -> list[PipelineModel]:
@@ -141,7 +147,7 @@ def fit_each(pipeline: Pipeline, train: DataFrame, settings: Sequence[dict[str,
     with cached(encoder.transform(train).select(*cols)) as (rows,):
         further = Pipeline(stages=fitted[encoders:]).fit(rows)
         if further.stages:
-            first = rows.first()
+            first = further.transform(rows).select(estimator.getFeaturesCol()).first()
             rows = further.transform(spread(rows, first[0].size if first else 0))
         models = [estimator.copy({estimator.getParam(k): v for k, v in s.items()}).fit(rows) for s in settings]
     return [PipelineModel(stages=encoder.stages + further.stages + [m]) for m in models]

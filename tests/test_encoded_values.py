@@ -73,3 +73,11 @@ def test_scaled_rows_come_in_bounded_partitions(spark, sf0001, monkeypatch):
     monkeypatch.setattr(MO, "DENSE_BYTES", 200 * 164 * 8)
     MO.fit(MO.logistic_scaled(max_iter=2), train)
     assert parts == [-(-train.count() // 200)]
+
+
+def test_one_full_partition_is_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(MO, "DENSE_BYTES", 100 * 164 * 8)
+    rows = spark.range(0, 400, 1, 1).union(spark.range(0, 0, 1, 7))
+    sizes = MO.spread(rows, 164).groupBy(F.spark_partition_id().alias("part")).count().collect()
+    assert sum(r["count"] for r in sizes) == 400 and max(r["count"] for r in sizes) <= 100
+    assert MO.spread(rows, 40) is rows
