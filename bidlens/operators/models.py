@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes
 from pyspark.ml.feature import PCA, StandardScaler, StringIndexer, VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
@@ -135,8 +135,16 @@ def fit_each(pipeline: Pipeline, train: DataFrame, settings: Sequence[dict[str,
     the cached vectors instead of re-running the scan, cleaning and encoding. Stages after that, such as a scaler, may fill
     every slot: what they make is not kept here, and is dealt out in partitions of bounded size. A lost
     cache block is recomputed from its lineage.
+
+    A pipeline of the estimator alone reads ``train`` as it is: rows that are encoded, and kept by the caller.
     """
     *stages, estimator = pipeline.getStages()
+
+    def solve(rows: DataFrame) -> list[Model]:
+        return [estimator.copy({estimator.getParam(k): v for k, v in s.items()}).fit(rows) for s in settings]
+
+    if not stages:
+        return [PipelineModel(stages=[m]) for m in solve(train)]
     fitted = [fit_string_indexer(train, s.getInputCols(), s.getHandleInvalid()) if isinstance(s, StringIndexer) else s
               for s in stages]
     encoders = 1 + max(i for i, s in enumerate(stages) if isinstance(s, VectorAssembler))
@@ -149,7 +157,7 @@ def fit_each(pipeline: Pipeline, train: DataFrame, settings: Sequence[dict[str,
         if further.stages:
             first = further.transform(rows).select(estimator.getFeaturesCol()).first()
             rows = further.transform(spread(rows, first[0].size if first else 0))
-        models = [estimator.copy({estimator.getParam(k): v for k, v in s.items()}).fit(rows) for s in settings]
+        models = solve(rows)
     return [PipelineModel(stages=encoder.stages + further.stages + [m]) for m in models]
 
 

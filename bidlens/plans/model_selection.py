@@ -10,14 +10,17 @@ import datetime
 import os
 from collections.abc import Sequence
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StringIndexer
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.functions import split_hash
-from bidlens.lookups import DEFAULT_MIN_COUNT, LR_REG_PARAM, SPLIT_SEED
+from bidlens.lookups import DEFAULT_MIN_COUNT, INTEREST_VOCABULARY, LR_REG_PARAM, SPLIT_SEED
 from bidlens.operators import features as FE
 from bidlens.operators import metrics as M
 from bidlens.operators import models as MO
@@ -30,6 +33,8 @@ from bidlens.session import data_key, fresh_dir
 from bidlens.sources.tables import read_table
 
 CUTOFF = "2026-04-13"
+# Models of one job trained side by side: one's tasks fill the cores while another's solver waits for its last ones.
+FITS_AT_ONCE = 2
 STRENGTHS = (LR_REG_PARAM / 10, LR_REG_PARAM, LR_REG_PARAM * 10)
 
 
@@ -78,21 +83,29 @@ def compare_models(spark: SparkSession, data_dir: str, min_count: int = DEFAULT_
 
 
 def feature_ablation(spark: SparkSession, data_dir: str, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
-    """The main model's ROC area on the test rows with all features, and without each of them in turn."""
+    """The main model's ROC area on the test rows with all features, and without each of them in turn.
+
+    Rows are kept once, with the whole feature vector. A feature is left out by setting its slots to zero: the model gives
+    them no weight, and its other coefficients are those of a vector without them.
+    """
     train, test = _split_log(spark, data_dir, min_count)
-    encoder = Pipeline(stages=[FE.fit_string_indexer(train), FE.one_hot_encoder(), FE.interest_vectorizer()]).fit(train)
-    blocks = {**{c: c + FE.ONEHOT_SUFFIX for c in FEATURES}, "interests": FE.INTERESTS_VECTOR}
-    with MO.cached(*[encoder.transform(rows).select("label", MO.LABEL, MO.WEIGHT, *blocks.values()) for rows in (train, test)]) as (train, test):
-        scored = []
-        for left_out in ("none", *blocks):
-            assembler = VectorAssembler(inputCols=[v for c, v in blocks.items() if c != left_out], outputCol="features")
-            model = MO.fit(Pipeline(stages=[assembler, MO.logistic_onehot().getStages()[-1]]), train)
-            scored.append(_scored(model, test, left_out=F.lit(left_out)))
+    *encoders, solver = MO.logistic_onehot().getStages()
+    encoder = Pipeline(stages=[FE.fit_string_indexer(train), *encoders[1:]]).fit(train)
+    widths = dict(zip(FEATURES, encoder.stages[1].categorySizes)) | {"interests": len(INTEREST_VOCABULARY)}
+    columns = ["label", MO.LABEL, MO.WEIGHT, F.col("features").alias("whole")]
+    with MO.cached(*[encoder.transform(rows).select(columns) for rows in (train, test)]) as (train, test), ThreadPool(FITS_AT_ONCE) as pool:
+
+        def scored(left_out: str) -> DataFrame:
+            kept = [float(c != left_out) for c, width in widths.items() for _ in range(width)]
+            mask = ElementwiseProduct(scalingVec=Vectors.dense(kept), inputCol="whole", outputCol="features")
+            model = MO.fit(Pipeline(stages=[solver]), mask.transform(train))
+            return _scored(model, mask.transform(test), left_out=F.lit(left_out))
+
+        every = pool.map(inheritable_thread_target(spark)(scored), ["none", *widths])
         n = test.count()
-        scored = reduce(DataFrame.unionByName, scored).checkpoint()
-    areas = {r["left_out"]: r["area_under_roc"] for r in _areas(scored, "left_out").collect()}
+        areas = {r["left_out"]: r["area_under_roc"] for r in _areas(reduce(DataFrame.unionByName, every), "left_out").collect()}
     whole = areas.get("none")
-    rows = [(c, n, areas.get(c), None if whole is None else whole - areas[c]) for c in ("none", *blocks)]
+    rows = [(c, n, areas.get(c), None if whole is None else whole - areas[c]) for c in ("none", *widths)]
     return spark.createDataFrame(rows, "left_out string, test_rows long, area_under_roc double, loss double")
 
 

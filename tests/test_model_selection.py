@@ -3,10 +3,12 @@
 import datetime
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from bidlens.functions import split_hash
-from bidlens.lookups import SPLIT_SEED
+from bidlens.lookups import DEFAULT_MIN_COUNT, SPLIT_SEED
+from bidlens.operators import models as MO
 from bidlens.operators.splits import keyed_split
 from bidlens.plans import model_selection as MS
 from bidlens.plans import modeling, workflows
@@ -39,6 +41,20 @@ def test_every_feature_is_left_out_once(spark, sf0001):
     assert all(r.loss == pytest.approx(rows["none"].area_under_roc - r.area_under_roc) for r in rows.values())
 
 
+def test_left_out_feature_has_no_part_in_the_model(spark, sf0001, monkeypatch):
+    kept, cached = [], MO.cached
+    monkeypatch.setattr(MO, "cached", lambda *frames: kept.append(len(frames)) or cached(*frames))
+    areas = {r.left_out: r.area_under_roc for r in MS.feature_ablation(spark, sf0001).collect()}
+    assert kept == [2]  # the nine trainings share one copy of the training rows and one of the test rows
+    train, test = MS._split_log(spark, sf0001, DEFAULT_MIN_COUNT)
+    indexer, encoder, interests, assembler, solver = MO.logistic_onehot().getStages()
+    for left_out in ("bidfloor", "interests"):
+        blocks = [c for c in assembler.getInputCols() if not c.startswith(left_out)]
+        without = Pipeline(stages=[indexer, encoder, interests, assembler.copy({assembler.inputCols: blocks}), solver])
+        scored = MS._scored(MO.fit(without, train), test, left_out=F.lit(left_out))
+        assert areas[left_out] == pytest.approx(MS._areas(scored, "left_out").first()["area_under_roc"], abs=1e-6)
+
+
 def test_tuned_model_is_saved(spark, sf0001, scratch):
     rows = MS.tune_click_model(spark, sf0001, model_dir=f"{scratch}/model").collect()
     assert sorted((r.regularisation, r.fold) for r in rows) == [(s, f) for s in (0.00275, 0.0275, 0.275) for f in range(3)]
