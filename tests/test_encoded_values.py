@@ -81,3 +81,15 @@ def test_one_full_partition_is_dealt_out(spark, monkeypatch):
     sizes = MO.spread(rows, 164).groupBy(F.spark_partition_id().alias("part")).count().collect()
     assert sum(r["count"] for r in sizes) == 400 and max(r["count"] for r in sizes) <= 100
     assert MO.spread(rows, 40) is rows
+
+
+def test_assembled_rows_are_shared_out(spark, sf0001, monkeypatch):
+    whole = MD.assemble_vector(spark, sf0001, 100)
+    width = len(whole.first()["features"])
+    monkeypatch.setattr(MO, "DENSE_BYTES", 100 * width * 8)
+    monkeypatch.setattr(MD, "TASKS_PER_CORE", 1)
+    shared = MD.assemble_vector(spark, sf0001, 100)
+    sizes = [r["count"] for r in shared.groupBy(F.spark_partition_id()).count().collect()]
+    n, cores = whole.count(), spark.sparkContext.defaultParallelism
+    assert sum(sizes) == n and len(sizes) == min(cores, -(-n // 100)) > 1 and max(sizes) - min(sizes) <= 2
+    assert shared.exceptAll(whole).isEmpty()
