@@ -57,13 +57,18 @@ def _split_log(spark: SparkSession, data_dir: str, min_count: int) -> tuple[Data
 
 
 def compare_models(spark: SparkSession, data_dir: str, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
-    """The four click models trained on the same rows and measured on the same test rows, one row for each."""
+    """The four click models trained on the same rows and measured on the same test rows, one row for each.
+
+    Rows are dealt out before they are kept, by the width of the vector of indices with every slot filled: what any solver
+    keeps of a partition is bounded then, however the log was stored.
+    """
     train, test = _split_log(spark, data_dir, min_count)
     encoder = Pipeline(stages=[FE.fit_string_indexer(train), FE.interest_vectorizer()]).fit(train)
     columns = ["label", MO.LABEL, MO.WEIGHT, FE.INTERESTS_VECTOR, *[c + FE.INDEX_SUFFIX for c in FEATURES]]
     pipelines = {"logistic_onehot": MO.logistic_onehot(), "logistic_scaled": MO.logistic_scaled(),
                  "naive_bayes": MO.naive_bayes(), "decision_tree": MO.decision_tree()}
-    with MO.cached(*[encoder.transform(rows).select(columns) for rows in (train, test)]) as (train, test):
+    width = len(FEATURES) + len(INTEREST_VOCABULARY)
+    with MO.cached(*[MO.spread(encoder.transform(rows).select(columns), width) for rows in (train, test)]) as (train, test):
         scored = []
         for name, pipeline in pipelines.items():
             further = [s for s in pipeline.getStages() if not isinstance(s, (StringIndexer, CountVectorizerModel))]

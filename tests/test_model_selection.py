@@ -34,6 +34,21 @@ def test_compared_models_see_the_same_rows(spark, sf0001):
     assert rows["logistic_onehot"].accuracy == pytest.approx(right)
 
 
+def test_compared_models_keep_bounded_partitions(spark, sf0001, monkeypatch):
+    kept, persist = [], type(spark.range(0)).persist
+
+    def counted(self, *args):
+        out = persist(self, *args)
+        kept.append([r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()])
+        return out
+
+    monkeypatch.setattr(type(spark.range(0)), "persist", counted)
+    monkeypatch.setattr(MO, "DENSE_BYTES", 400 * 164 * 8)
+    MS.compare_models(spark, sf0001)
+    assert len(kept) > 2 and sum(kept[0]) > 1000
+    assert max(n for sizes in kept for n in sizes) <= 400 + 8  # rows are dealt out in turn from each of a few partitions
+
+
 def test_every_feature_is_left_out_once(spark, sf0001):
     rows = {r.left_out: r for r in MS.feature_ablation(spark, sf0001).collect()}
     assert set(rows) == {"none", "interests", *FEATURES} and len({r.test_rows for r in rows.values()}) == 1
